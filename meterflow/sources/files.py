@@ -9,9 +9,11 @@ One file is one row, so everything here is a narrow per-file step.
 from __future__ import annotations
 
 import gzip
+import sys
 import zlib
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +23,10 @@ from meterflow.functions import columns as X
 
 FILE_SUFFIX = r"(?i)\.(csv|xml|gz)$"
 
+# The gzip inflater below runs on executors. Shipping this module by value lets
+# workers run it without the package being installed on every node.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """List delivered files under ``root`` with their bytes, in the deliveries shape.
