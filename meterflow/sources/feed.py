@@ -55,12 +55,15 @@ def decode_raw_records(feed: DataFrame) -> DataFrame:
     """One row per topic record with every reading field as text; '' and null are null."""
     quoted = F.regexp_replace(F.col("value"), _BARE_NUMBER, '$1"$2"')
     j = F.from_json(quoted, _VALUE_SCHEMA)
-    parsed = feed.select("record_id", "topic", j.alias("j"))
-    hist = X.blank_to_null(F.col("j.hist_mk"))
+    # ``inline`` of a one-element array makes the parse a generator output, so
+    # the optimizer cannot push each field extraction back into its own
+    # from_json call: every record is parsed once, not once per field.
+    parsed = feed.select("record_id", "topic", F.inline(F.array(j)))
+    hist = X.blank_to_null(F.col("hist_mk"))
     return parsed.select(
         "record_id",
         "topic",
-        *[X.blank_to_null(F.col(f"j.{f}")).alias(f) for f in TEXT_FIELDS],
+        *[X.blank_to_null(F.col(f)).alias(f) for f in TEXT_FIELDS],
         F.coalesce(X.parse_int_text(hist), F.lit(0)).alias("hist_mk"),
     )
 
@@ -69,8 +72,19 @@ def _warn(code, column: str):
     return F.struct(code.alias("type_cd"), F.lit(column).alias("col_nm"))
 
 
+_WARN_TYPE = "array<struct<type_cd:string,col_nm:string>>"
+
+
 def _present(warnings):
-    return F.filter(F.array(*warnings), lambda w: w["type_cd"].isNotNull())
+    """The warnings whose code is set, in order.
+
+    Built as a concatenation of zero- or one-element arrays rather than with a
+    lambda filter: ``concat`` and ``when`` stay inside whole-stage code
+    generation, while a higher-order function forces the row through the
+    interpreted path, which is many times slower over dozens of fields."""
+    empty = F.array().cast(_WARN_TYPE)
+    parts = [F.when(w["type_cd"].isNotNull(), F.array(w)).otherwise(empty) for w in warnings]
+    return F.concat(*parts).cast(_WARN_TYPE)
 
 
 def check_formats(records: DataFrame) -> DataFrame:
