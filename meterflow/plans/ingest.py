@@ -340,3 +340,12 @@ def ingest_csv_deliveries(spark: SparkSession, root: str) -> DataFrame:
 def late_file_readings(readings: DataFrame, settings: C.Settings = C.DEFAULT) -> DataFrame:
     """Lateness of file readings: numbered backfills (batch_mk 2) are never late."""
     return readings.select("*", Q.is_late(settings, backfill=True).alias("is_late"))
+
+
+# Reference SQL (DuckDB dialect): the LP delivery listing.
+LP_DELIVERY_LISTING_SQL = r"""
+SELECT delivery_id, path, regexp_extract(path, '[^/]*$') AS file_name, length, rec_time
+FROM deliveries
+WHERE regexp_matches(lower(path), '\.(csv|xml|gz)$')
+  AND upper(split_part(regexp_replace(path, '^[A-Za-z0-9+.-]+://[^/]*/', ''), '/', 2)) = 'LP'
+"""
