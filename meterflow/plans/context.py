@@ -21,11 +21,27 @@ from meterflow.sources.tables import Tables
 
 
 class Run:
-    def __init__(self, spark: SparkSession, root: str, settings: C.Settings = C.DEFAULT):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        settings: C.Settings = C.DEFAULT,
+        overrides: dict[str, DataFrame] | None = None,
+    ):
         self.spark = spark
         self.root = root
         self.settings = settings
-        self.tables = Tables(spark, root)
+        self.tables = Tables(spark, root, overrides)
+
+    def release(self) -> None:
+        """Drop the cached steps of this run (a micro-batch calls this when done)."""
+        for value in list(self.__dict__.values()):
+            if isinstance(value, DataFrame) and value.storageLevel.useMemory | value.storageLevel.useDisk:
+                value.unpersist()
+            elif isinstance(value, dict):
+                for v in value.values():
+                    if isinstance(v, DataFrame) and v.storageLevel.useMemory | v.storageLevel.useDisk:
+                        v.unpersist()
 
     @functools.cached_property
     def raw_records(self) -> DataFrame:

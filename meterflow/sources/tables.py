@@ -27,10 +27,12 @@ def read_table(spark: SparkSession, root: str, name: str, where: str | None = No
 class Tables:
     """Lazy handles on the tables under ``root``; each table is read at most once per instance."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
-        self._cache: dict[str, DataFrame] = {}
+        # A micro-batch replaces some tables (the new feed rows, a pruned slice
+        # of the stored table) and reads the rest from ``root``.
+        self._cache: dict[str, DataFrame] = dict(overrides or {})
 
     def get(self, name: str) -> DataFrame:
         if name not in self._cache:
