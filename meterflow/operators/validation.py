@@ -10,9 +10,10 @@ Plan shape, chosen for skew:
 * duplicates: the first valid arrival per duplicate key is a grouped ``min``
   (partial aggregation collapses any number of copies map-side), joined back on
   the key; adaptive execution splits a hot key on the large side;
-* versions: one fold per (meter, time, family) over the candidates only, i.e.
-  valid, non-duplicate rows and the stored row, so the array holds distinct
-  readings, never copies;
+* versions: running windows per (family, meter, time) over the candidates,
+  i.e. valid, non-duplicate rows and the stored row; the sequential
+  "later message or receipt time wins" rule is decomposed into window
+  expressions (see ``_lp_wins``), so no group is gathered into an array;
 * collisions: running counts under windows that reuse the (meter, time) hash
   partitioning of the fold, so they add no shuffle.
 """
@@ -133,88 +134,107 @@ def _later(a: Column, b: Column) -> Column:
     return F.coalesce(a > b, F.lit(False))
 
 
-def _fold_versions(items: Column) -> Column:
-    """Fold one (meter, time, family) group in arrival order.
+KEY = ("family", "meter_id", "read_time")
 
-    Stored rows set the current row; a candidate wins when it beats the current
-    row (LP: later msg_time or rec_time; LPI: strictly higher comment, null as 0)
-    or when there is no current row. Returns the final state, whose ``res`` has
-    one (won, version) per item.
+
+def _lp_wins(df: DataFrame) -> DataFrame:
+    """``won`` for LP feed rows: the sequential rule "a later msg_time or rec_time
+    than the current row wins", evaluated with windows over arrival order.
+
+    Arrival order sorts feed rows by rec_time, then msg_time, nulls first, and
+    "later" is false whenever either side is null. The winners then follow
+    three phases, each a running window expression:
+
+    1. The stored row is current. The first feed row that beats it, ``f1``,
+       wins; earlier feed rows are stale. Without a stored row ``f1`` is the
+       first feed row.
+    2. While the current row has no rec_time only a later msg_time wins. The
+       current msg_time is then the largest msg_time since ``f1``, so a row wins
+       when its msg_time exceeds that running maximum. A current row without
+       either time is never beaten. The phase ends at the first winner ``g``
+       that has a rec_time.
+    3. From ``r0`` (``f1`` if it has a rec_time, else ``g``) every row has a
+       rec_time no smaller than the current one. The first row of each new
+       rec_time wins; inside a rec_time a row wins when the group started with
+       a msg_time and its own msg_time exceeds the previous row's.
     """
-    init = F.struct(
-        F.lit(False).alias("has"),
-        F.lit(None).cast("timestamp_ntz").alias("msg"),
-        F.lit(None).cast("timestamp_ntz").alias("rec"),
-        F.lit(None).cast("int").alias("cmt"),
-        F.lit(None).cast("int").alias("ver"),
-        F.array().cast("array<struct<won:boolean,version:int>>").alias("res"),
+    w_all = Window.partitionBy(*KEY)
+    w_run = Window.partitionBy(*KEY).orderBy("pos")
+    w_before = w_run.rowsBetween(Window.unboundedPreceding, -1)
+    w_group = Window.partitionBy(*KEY, "rec_time").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    feed, msg, rec, pos = F.col("is_feed"), F.col("msg_time"), F.col("rec_time"), F.col("pos")
+    stored = ~feed
+    s_has = F.max(stored.cast("int")).over(w_all) == 1
+    s_msg = F.max(F.when(stored, msg)).over(w_all)
+    s_rec = F.max(F.when(stored, rec)).over(w_all)
+    beats_stored = feed & (~s_has | _later(msg, s_msg) | _later(rec, s_rec))
+    one = df.select(
+        "*",
+        F.min(F.when(beats_stored, F.struct(pos.alias("p"), rec.alias("r"), msg.alias("m")))).over(w_all).alias("_f1"),
+        F.lag(msg).over(w_run).alias("_prev_msg"),
+        (~F.lag(rec).over(w_run).eqNullSafe(rec)).alias("_group_start"),
+        F.first(msg).over(w_group).alias("_group_msg"),
+    )
+    f1 = F.col("_f1")
+    phase2 = f1.isNotNull() & f1["r"].isNull() & f1["m"].isNotNull()
+    running_msg = F.max(F.when(pos >= f1["p"], msg)).over(w_before)
+    two = one.select("*", (phase2 & feed & (pos > f1["p"]) & _later(msg, running_msg)).alias("_win2"))
+    g = F.min(F.when(F.col("_win2") & rec.isNotNull(), F.struct(pos.alias("p"), rec.alias("r"), msg.alias("m")))).over(w_all)
+    three = two.select("*", F.when(f1.isNotNull() & f1["r"].isNotNull(), f1).otherwise(g).alias("_r0"), g.alias("_g"))
+    r0, g = F.col("_r0"), F.col("_g")
+    in_phase2 = F.col("_win2") & (g.isNull() | (pos <= g["p"]))
+    win3 = F.when(rec.eqNullSafe(r0["r"]), r0["m"].isNotNull() & _later(msg, F.col("_prev_msg"))).otherwise(
+        F.col("_group_start") | (F.col("_group_msg").isNotNull() & _later(msg, F.col("_prev_msg")))
+    )
+    in_phase3 = r0.isNotNull() & (pos > r0["p"]) & win3
+    won = feed & (pos.eqNullSafe(f1["p"]) | in_phase2 | in_phase3)
+    return three.select(
+        *df.columns, F.coalesce(won, F.lit(False)).alias("won")
     )
 
-    def step(acc, e):
-        lp_win = _later(e["msg_time"], acc["msg"]) | _later(e["rec_time"], acc["rec"])
-        lpi_win = F.coalesce(e["comment"], F.lit(0)) > F.coalesce(acc["cmt"], F.lit(0))
-        beats = F.when(e["family"] == C.LPI, lpi_win).otherwise(lp_win)
-        wins = e["is_feed"] & (~acc["has"] | beats)
-        new_ver = F.when(acc["has"], acc["ver"] + 1).otherwise(F.lit(1))
-        takes = ~e["is_feed"] | wins
-        return F.struct(
-            (acc["has"] | takes).alias("has"),
-            F.when(takes, e["msg_time"]).otherwise(acc["msg"]).alias("msg"),
-            F.when(takes, e["rec_time"]).otherwise(acc["rec"]).alias("rec"),
-            F.when(takes, e["comment"]).otherwise(acc["cmt"]).alias("cmt"),
-            F.when(wins, new_ver).when(~e["is_feed"], e["version"]).otherwise(acc["ver"]).alias("ver"),
-            F.concat(
-                acc["res"],
-                F.array(
-                    F.struct(
-                        wins.alias("won"),
-                        F.when(wins, new_ver).when(~e["is_feed"], e["version"]).cast("int").alias("version"),
-                    )
-                ),
-            ).alias("res"),
-        )
-
-    return F.aggregate(items, init, step)
+
+def _lpi_wins(df: DataFrame) -> DataFrame:
+    """``won`` for LPI feed rows: a strictly higher comment (null as 0) than the
+    current row, which is always the highest comment seen before; the first
+    row wins when nothing precedes it."""
+    w_before = Window.partitionBy(*KEY).orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    v = F.coalesce(F.col("comment"), F.lit(0))
+    before = F.count(F.lit(1)).over(w_before)
+    won = F.col("is_feed") & ((before == 0) | (v > F.max(v).over(w_before)))
+    return df.select(*df.columns, F.coalesce(won, F.lit(False)).alias("won"))
 
 
 def version_candidates(candidates: DataFrame) -> DataFrame:
-    """Version stored rows and candidate feed rows per (meter, time, family).
+    """Version stored rows and candidate feed rows per (family, meter, time).
 
     Input rows carry the reading columns, ``is_feed`` and ``pos``. Output: the
     same rows with ``won`` (feed winners), ``version`` (winners and stored rows),
     ``is_current`` and ``is_superseded``.
+
+    Everything is a window over (family, meter, time) in arrival order: one
+    shuffle by that key, and a key shared by many devices is streamed through
+    spillable window buffers instead of being gathered into one array.
     """
-    cols = [c for c in candidates.columns if c != "pos"]
-    item = F.struct(F.col("pos"), *[F.col(c) for c in cols])
-    grouped = (
-        candidates.repartition("meter_id", "read_time")
-        .groupBy("meter_id", "read_time", "family")
-        .agg(F.array_sort(F.collect_list(item)).alias("items"))
+    lp = _lp_wins(candidates.where(F.col("family") != C.LPI))
+    lpi = _lpi_wins(candidates.where(F.col("family") == C.LPI))
+    flagged = lp.unionByName(lpi)
+    w_all = Window.partitionBy(*KEY)
+    w_run = Window.partitionBy(*KEY).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    stored = ~F.col("is_feed")
+    base = F.when(F.max(stored.cast("int")).over(w_all) == 1, F.max(F.when(stored, F.col("version"))).over(w_all)).otherwise(0)
+    k = F.sum(F.col("won").cast("int")).over(w_run)
+    total = F.sum(F.col("won").cast("int")).over(w_all)
+    counted = flagged.select(
+        "*", base.alias("_base"), k.alias("_k"), total.alias("_total")
     )
-    folded = grouped.select(F.col("items"), _fold_versions(F.col("items")).alias("st"))
-    exploded = folded.select(
-        F.col("st.ver").alias("final_ver"),
-        F.exists("st.res", lambda r: r["won"]).alias("any_won"),
-        F.posexplode("items").alias("i", "e"),
-        F.col("st.res").alias("res"),
-    ).select(
-        "final_ver",
-        "any_won",
-        "e.*",
-        F.col("res")[F.col("i")]["won"].alias("won"),
-        F.col("res")[F.col("i")]["version"].alias("fold_version"),
-    )
-    out = exploded.withColumn("version", F.col("fold_version")).drop("fold_version")
-    return out.select(
-        *[c for c in out.columns if c not in ("final_ver", "any_won")],
-        (
-            (~F.col("is_feed") & ~F.col("any_won"))
-            | (F.col("is_feed") & F.col("won") & (F.col("version") == F.col("final_ver")))
-        ).alias("is_current"),
-        (
-            (~F.col("is_feed") & F.col("any_won"))
-            | (F.col("is_feed") & F.col("won") & (F.col("version") != F.col("final_ver")))
-        ).alias("is_superseded"),
+    version = F.when(F.col("won"), F.col("_base") + F.col("_k")).when(stored, F.col("version"))
+    cols = [c for c in candidates.columns if c != "pos"]
+    return counted.select(
+        "pos",
+        *[version.cast("int").alias("version") if c == "version" else F.col(c) for c in cols],
+        "won",
+        ((stored & (F.col("_total") == 0)) | (F.col("won") & (F.col("_k") == F.col("_total")))).alias("is_current"),
+        ((stored & (F.col("_total") > 0)) | (F.col("won") & (F.col("_k") < F.col("_total")))).alias("is_superseded"),
     )
 
 

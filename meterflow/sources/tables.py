@@ -18,12 +18,30 @@ TABLE_NAMES = (
 )
 
 
+# Tables whose rows carry heavy per-row work (a JSON record to decode, a whole
+# file to inflate and parse). When such a table is stored as fewer splits than
+# the cluster has cores (one small file, one row group), its scan would put
+# all of that work into one or two tasks.
+SPREAD_TABLES = ("reading_feed", "deliveries")
+
+
 def read_table(spark: SparkSession, root: str, name: str, where: str | None = None) -> DataFrame:
     """Scan one table; an optional SQL predicate is pushed down to the Parquet reader."""
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
     return df.where(where) if where else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when the scan has fewer splits.
+
+    A large table already has many splits and is returned as it is, so the
+    extra exchange only ever moves a small input."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 class Tables:
     """Lazy handles on the tables under ``root``; each table is read at most once per instance."""
 
@@ -36,7 +54,8 @@ class Tables:
 
     def get(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
+            df = read_table(self.spark, self.root, name)
+            self._cache[name] = spread(df) if name in SPREAD_TABLES else df
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
