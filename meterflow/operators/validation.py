@@ -7,15 +7,17 @@ in one sortable struct ``pos`` whose first field puts stored rows first.
 
 Plan shape, chosen for skew:
 
-* duplicates: the first valid arrival per duplicate key is a grouped ``min``
-  (partial aggregation collapses any number of copies map-side), joined back on
-  the key; adaptive execution splits a hot key on the large side;
+* one exchange: feed population and stored rows are hash-partitioned by
+  (meter_id, read_time), which clusters every later window; a meter id shared
+  by many devices is spread over its read times;
+* duplicates: the first valid arrival per duplicate key is a window ``min``
+  over that key;
 * versions: running windows per (family, meter, time) over the candidates,
   i.e. valid, non-duplicate rows and the stored row; the sequential
   "later message or receipt time wins" rule is decomposed into window
   expressions (see ``_lp_wins``), so no group is gathered into an array;
-* collisions: running counts under windows that reuse the (meter, time) hash
-  partitioning of the fold, so they add no shuffle.
+* collisions: running counts under windows that reuse the same partitioning,
+  so they add no shuffle.
 """
 
 from __future__ import annotations
@@ -104,31 +106,6 @@ def classify_feed(feed: DataFrame, settings: C.Settings = C.DEFAULT) -> DataFram
     )
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys, how: str) -> DataFrame:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[f"_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(right, cond, how).drop(*[f"_{k}" for k in keys])
-
-
-def mark_duplicates(feed_pop: DataFrame, stored_pop: DataFrame) -> DataFrame:
-    """Flag feed rows whose duplicate key was seen in an earlier valid row.
-
-    ``feed_pop`` are classified feed rows of the population. Adds ``is_duplicate``.
-    """
-    key_cols = list(DUP_KEY)
-    valid = feed_pop.where("valid").select(*key_cols, "pos").unionByName(
-        stored_pop.select(*key_cols, "pos")
-    )
-    first = valid.groupBy(*key_cols).agg(F.min("pos").alias("first_valid"))
-    first = first.select(*[F.col(k).alias(f"_{k}") for k in key_cols], "first_valid")
-    joined = _null_safe_join(feed_pop, first, key_cols, "left")
-    return joined.withColumn(
-        "is_duplicate", F.coalesce(F.col("first_valid") < F.col("pos"), F.lit(False))
-    ).drop("first_valid")
-
-
 def _later(a: Column, b: Column) -> Column:
     """a later than b; null is never later and nothing is later than null."""
     return F.coalesce(a > b, F.lit(False))
@@ -188,9 +165,7 @@ def _lp_wins(df: DataFrame) -> DataFrame:
     )
     in_phase3 = r0.isNotNull() & (pos > r0["p"]) & win3
     won = feed & (pos.eqNullSafe(f1["p"]) | in_phase2 | in_phase3)
-    return three.select(
-        *df.columns, F.coalesce(won, F.lit(False)).alias("won")
-    )
+    return three.select(*df.columns, F.coalesce(won, F.lit(False)).alias("_won_lp"))
 
 
 def _lpi_wins(df: DataFrame) -> DataFrame:
@@ -201,7 +176,7 @@ def _lpi_wins(df: DataFrame) -> DataFrame:
     v = F.coalesce(F.col("comment"), F.lit(0))
     before = F.count(F.lit(1)).over(w_before)
     won = F.col("is_feed") & ((before == 0) | (v > F.max(v).over(w_before)))
-    return df.select(*df.columns, F.coalesce(won, F.lit(False)).alias("won"))
+    return df.select(*df.columns, F.coalesce(won, F.lit(False)).alias("_won_lpi"))
 
 
 def version_candidates(candidates: DataFrame) -> DataFrame:
@@ -215,9 +190,11 @@ def version_candidates(candidates: DataFrame) -> DataFrame:
     shuffle by that key, and a key shared by many devices is streamed through
     spillable window buffers instead of being gathered into one array.
     """
-    lp = _lp_wins(candidates.where(F.col("family") != C.LPI))
-    lpi = _lpi_wins(candidates.where(F.col("family") == C.LPI))
-    flagged = lp.unionByName(lpi)
+    # Both rules are evaluated on every row and the family picks one, so the
+    # rows stay in one DataFrame under one partitioning (no split and union).
+    both = _lpi_wins(_lp_wins(candidates))
+    won = F.when(F.col("family") == C.LPI, F.col("_won_lpi")).otherwise(F.col("_won_lp"))
+    flagged = both.select(*candidates.columns, won.alias("won"))
     w_all = Window.partitionBy(*KEY)
     w_run = Window.partitionBy(*KEY).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     stored = ~F.col("is_feed")
@@ -265,29 +242,53 @@ def find_collisions(versioned: DataFrame) -> DataFrame:
     )
 
 
+DECISION_COLUMNS = ("outcome", "version", "collision", "data_no", "is_current", "is_superseded")
+VERSION_COLUMNS = (
+    "pos",
+    *[n for n, _ in READING_COLUMNS if n != "version"],
+    "is_feed",
+    "version",
+    "won",
+    "is_current",
+    "is_superseded",
+    "collision",
+    "data_no",
+)
+
+
 def validate(feed: DataFrame, stored: DataFrame, settings: C.Settings = C.DEFAULT) -> dict:
     """Run the whole validation over typed feed rows and the stored table.
 
+    Feed rows of the population and stored rows are hash-partitioned once by
+    (meter_id, read_time). Every later step clusters on a superset of that key:
+    the duplicate test (a window over the duplicate key), versioning and
+    collisions (windows over family, meter and time). So the whole validation
+    is one exchange of the population, and each row carries its own columns
+    to its decision, with no join back on the record id.
+
     Returns a dict of DataFrames:
-      ``outcomes``: one row per feed record with family, outcome, version,
-      collision, data_no, is_duplicate, reject_code, is_late and the typed columns;
+      ``outcomes``: one row per feed record with the typed columns, family,
+      outcome, version, collision, data_no, is_current and is_superseded;
       ``versions``: stored rows and candidates after versioning, with is_current /
-      is_superseded (record_id null for stored rows).
+      is_superseded (record_id null for stored rows);
+      ``classified``, ``dup_flags``: the typed feed and the duplicate flags.
     """
     classified = classify_feed(feed, settings)
     stored_pop = stored_population(stored)
-    pop = classified.where("in_population")
-    flagged = mark_duplicates(pop, stored_pop)
-    cand_cols = [n for n, _ in READING_COLUMNS] + ["is_feed", "pos"]
-    candidates = flagged.where(F.col("valid") & ~F.col("is_duplicate")).select(
-        *[F.col(c) if c != "is_feed" else F.lit(True).alias("is_feed") for c in cand_cols if c != "version"],
-        F.lit(None).cast("int").alias("version"),
-    )
-    versions = find_collisions(
-        version_candidates(candidates.unionByName(stored_pop.select(*cand_cols)))
-    )
-    decided = versions.where("is_feed").select(
+    pop = classified.where("in_population").select("*", F.lit(True).alias("is_feed"))
+    both = pop.unionByName(stored_pop, allowMissingColumns=True).repartition("meter_id", "read_time")
+
+    first_valid = F.min(F.when(F.col("valid"), F.col("pos"))).over(Window.partitionBy(*DUP_KEY))
+    flagged = both.select("*", F.coalesce(first_valid < F.col("pos"), F.lit(False)).alias("is_duplicate"))
+    feed_flagged = flagged.where("is_feed")
+
+    candidates = flagged.where(~F.col("is_feed") | (F.col("valid") & ~F.col("is_duplicate")))
+    versioned = find_collisions(version_candidates(candidates))
+
+    row_cols = [c for c in classified.columns if c != "record_id"]
+    decided = versioned.where("is_feed").select(
         "record_id",
+        *row_cols,
         F.when(F.col("won"), F.lit("accepted")).otherwise(F.lit("stale")).alias("outcome"),
         "version",
         "collision",
@@ -295,39 +296,34 @@ def validate(feed: DataFrame, stored: DataFrame, settings: C.Settings = C.DEFAUL
         "is_current",
         "is_superseded",
     )
-    extra = [
+    undecided_extra = [
         F.lit(None).cast("int").alias("version"),
         F.lit(False).alias("collision"),
         F.lit(None).cast("int").alias("data_no"),
         F.lit(False).alias("is_current"),
         F.lit(False).alias("is_superseded"),
     ]
-    undecided = flagged.where(~F.col("valid") | F.col("is_duplicate")).select(
+    undecided = feed_flagged.where(~F.col("valid") | F.col("is_duplicate")).select(
         "record_id",
+        *row_cols,
         F.when(F.col("is_duplicate"), F.lit("duplicate")).otherwise(F.lit("rejected")).alias("outcome"),
-        *extra,
+        *undecided_extra,
     )
     outside = classified.where(~F.col("in_population")).select(
         "record_id",
+        *row_cols,
         F.when(F.col("is_late"), F.lit("late")).otherwise(F.lit("rejected")).alias("outcome"),
-        *extra,
+        *undecided_extra,
     )
-    decisions = decided.unionByName(undecided).unionByName(outside)
-    dup_flags = flagged.select("record_id", "is_duplicate")
+    outcomes = decided.unionByName(undecided).unionByName(outside)
     return {
         "classified": classified,
-        "flagged": flagged,
-        "dup_flags": dup_flags,
-        "decisions": decisions,
-        "versions": versions,
+        "dup_flags": feed_flagged.select("record_id", "is_duplicate"),
+        "outcomes": outcomes,
+        "versions": versioned.select(*VERSION_COLUMNS),
     }
 
 
-def attach_decisions(classified: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Typed feed rows with their decision columns (one join on record_id)."""
-    return classified.join(decisions, "record_id", "left")
-
-
 def split_versions(versions: DataFrame) -> DataFrame:
     """Current and superseded rows: per key the newest winner or the untouched stored row."""
     return versions.where(F.col("is_current") | F.col("is_superseded")).select(

@@ -94,7 +94,7 @@ class Run:
     @functools.cached_property
     def outcomes(self) -> DataFrame:
         """Every feed record with its typed columns and decision."""
-        return V.attach_decisions(self.validation["classified"], self.validation["decisions"])
+        return self.validation["outcomes"]
 
     @functools.cached_property
     def versions(self) -> DataFrame:
