@@ -18,8 +18,13 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; a fresh local one only under a local master."""
     d = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not d:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                f"set {CHECKPOINT_DIR} to a folder on shared storage: jobs write their outputs and stream state there"
+            )
         d = tempfile.mkdtemp(prefix="meterflow-")
         spark.conf.set(CHECKPOINT_DIR, d)
         spark.sparkContext.setCheckpointDir(d)
