@@ -288,7 +288,18 @@ def pivot_registers(decoded: DataFrame, names: list[str]) -> DataFrame:
     total = present[0]
     for p in present[1:]:
         total = total + p
-    return wide.withColumn("rt_count", total.cast("int"))
+    out = wide.withColumn("rt_count", total.cast("int"))
+    # Derived from the configuration registers: the customer number (id1, id2)
+    # and the meter multiplier (ctpt_ratio, else pt_ratio * ct_ratio).
+    if {"id1", "id2"} <= set(names):
+        out = out.withColumn("cust_id", X.customer_from_registers("id1", "id2"))
+    if {"ctpt_ratio", "ct_ratio", "pt_ratio"} <= set(names):
+        ratio = F.coalesce(
+            F.col("ctpt_ratio").try_cast("bigint"),
+            F.col("pt_ratio").try_cast("bigint") * F.col("ct_ratio").try_cast("bigint"),
+        )
+        out = out.withColumn("meter_ratio", ratio)
+    return out
 
 
 BOOL_TRUE = ("true", "1", "yes")
