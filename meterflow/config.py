@@ -82,7 +82,7 @@ INT_MAX = 2147483647
 MEASURE_LIMIT = "99999999999999.9999"
 EARLIEST_READ_TIME = dt.datetime(2018, 1, 1)
 
-# Family names and the topics that replace the reference's raw topics.
+# Family names and the topics their readings are published to.
 LP = "LP"
 LPI = "LPI"
 FAMILY_TOPICS = {LP: "lp-raw", LPI: "lpi-raw"}
