@@ -8,7 +8,7 @@ path first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow import config as C
@@ -47,3 +47,35 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
     )
     best = marked.groupBy(*keys).agg(F.min_by(F.struct(*[c for c in changes.columns if c not in keys]), "_rank").alias("_row"))
     return best.select(*keys, "_row.*")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def upsert_partitions(
+    spark: SparkSession, target: str, changes: DataFrame, keys: list[str], partition_col: str, staging: str
+) -> None:
+    """Merge ``changes`` into the Parquet table at ``target``, partitioned by
+    ``partition_col``, rewriting only the partitions the changes touch.
+
+    The merged partitions are first written to ``staging`` (the target is being
+    read at that point), then copied over the target's partitions with dynamic
+    partition overwrite; untouched partitions are never read or written.
+    ``staging`` is created here and removed when the copy is done. Applying the
+    same changes twice gives the same table."""
+    p, fs = _fs(spark, target)
+    if fs.exists(p):
+        touched = changes.select(partition_col).distinct()
+        current = spark.read.parquet(target).join(touched, partition_col, "left_semi")
+        merged = upsert(current.select(*changes.columns), changes, keys)
+    else:
+        merged = changes
+    merged.select(*changes.columns).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    spark.read.parquet(staging).select(*changes.columns).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy(partition_col).parquet(target)
+    sp, sfs = _fs(spark, staging)
+    sfs.delete(sp, True)

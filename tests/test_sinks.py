@@ -37,3 +37,27 @@ def test_upsert_replaces_by_key_and_is_idempotent(spark):
     want = {("LP", "KA1", 1, 2), ("LP", "KA2", 1, 1), ("LP", "KA3", 1, 1)}
     assert {tuple(r) for r in once.collect()} == want
     assert {tuple(r) for r in twice.collect()} == want
+
+
+def test_upsert_partitions_rewrites_only_touched_dates(spark, scratch):
+    import datetime as dt
+    import os
+
+    from meterflow.sources.sinks import upsert_partitions
+
+    target = os.path.join(scratch, "curated")
+    d1, d2 = dt.date(2024, 3, 13), dt.date(2024, 3, 14)
+    schema = "meter_id string, read_time string, version int, read_date date"
+    spark.createDataFrame(
+        [("KA1", "00:15", 1, d1), ("KA2", "00:15", 1, d1), ("KA1", "00:15", 1, d2)], schema
+    ).write.partitionBy("read_date").parquet(target)
+    untouched = sorted(os.listdir(os.path.join(target, "read_date=2024-03-13")))
+
+    changes = spark.createDataFrame([("KA1", "00:15", 2, d2), ("KA3", "00:30", 1, d2)], schema)
+    for _ in range(2):
+        upsert_partitions(spark, target, changes, ["meter_id", "read_time", "read_date"], "read_date",
+                          os.path.join(scratch, "staging"))
+    got = {(r["meter_id"], r["read_time"], r["version"], r["read_date"]) for r in spark.read.parquet(target).collect()}
+    assert got == {("KA1", "00:15", 1, d1), ("KA2", "00:15", 1, d1), ("KA1", "00:15", 2, d2), ("KA3", "00:30", 1, d2)}
+    assert sorted(os.listdir(os.path.join(target, "read_date=2024-03-13"))) == untouched
+    assert not os.path.exists(os.path.join(scratch, "staging"))
