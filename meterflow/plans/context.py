@@ -33,6 +33,20 @@ class Run:
         self.settings = settings
         self.tables = Tables(spark, root, overrides)
 
+    def install(self, outcomes: DataFrame, versions: DataFrame) -> None:
+        """Use validation results computed elsewhere (a stream's state) for every
+        later step of this run instead of validating again."""
+        classified_cols = self.validation["classified"].columns
+        validation = dict(self.validation)
+        validation["classified"] = outcomes.select(*classified_cols)
+        validation["outcomes"] = outcomes
+        validation["versions"] = versions
+        self.__dict__["validation"] = validation
+        self.__dict__["outcomes"] = outcomes
+        self.__dict__["versions"] = versions
+        self.__dict__.pop("split", None)
+        self.__dict__.pop("current", None)
+
     def materialize(self, folder: str) -> None:
         """Write the validated feed and the version table under ``folder`` and read
         every later step from there.
@@ -42,19 +56,9 @@ class Run:
         master matching and the windows for each table, and a lost executor
         costs a re-read rather than a replay of the whole chain."""
         outcomes_path, versions_path = f"{folder}/validated_feed", f"{folder}/versions"
-        classified_cols = self.validation["classified"].columns
         self.outcomes.write.mode("overwrite").parquet(outcomes_path)
         self.versions.write.mode("overwrite").parquet(versions_path)
-        outcomes = self.spark.read.parquet(outcomes_path)
-        versions = self.spark.read.parquet(versions_path)
-        validation = dict(self.validation)
-        validation["classified"] = outcomes.select(*classified_cols)
-        validation["versions"] = versions
-        self.__dict__["validation"] = validation
-        self.__dict__["outcomes"] = outcomes
-        self.__dict__["versions"] = versions
-        self.__dict__.pop("split", None)
-        self.__dict__.pop("current", None)
+        self.install(self.spark.read.parquet(outcomes_path), self.spark.read.parquet(versions_path))
 
     def release(self) -> None:
         """Drop the cached steps of this run (a micro-batch calls this when done)."""
