@@ -246,3 +246,44 @@ def find_missing_days(spark: SparkSession, root: str) -> DataFrame:
 def missing_day_stats(spark: SparkSession, root: str) -> DataFrame:
     m = missing_days(Run(spark, root)).withColumn("read_group", F.col("family"))
     return ST.missing_day_stats(m)
+
+
+# Reference SQL (DuckDB dialect) for the decoding of the raw topic. A field's
+# text is the bare number as written, or the JSON string; '' and null are null.
+def _field_sql(name: str) -> str:
+    bare = f"""regexp_extract(value, '"{name}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)\\s*[,}}\\]]', 1)"""
+    return f"CASE WHEN json_valid(value) THEN nullif(coalesce(nullif({bare}, ''), json_extract_string(value, '$.{name}')), '') END"
+
+
+RAW_RECORDS_SQL = (
+    "SELECT record_id, topic, "
+    + ", ".join(f"{_field_sql(f)} AS {f}" for f in FD.TEXT_FIELDS)
+    + ", CASE WHEN regexp_full_match(h, '[0-9]+') AND TRY_CAST(h AS HUGEINT) <= 2147483647"
+    + " THEN CAST(h AS INTEGER) ELSE 0 END AS hist_mk"
+    + " FROM (SELECT *, " + _field_sql("hist_mk") + " AS h FROM reading_feed)"
+)
+
+def _time_sql(col: str) -> str:
+    """A time text as a zone-less time: first 19 characters, offset dropped."""
+    shape = "\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}(\\.\\d*)?(Z|[+-]\\d{2}(:?\\d{2})?)?"
+    return (
+        f"CASE WHEN regexp_full_match({col}, '{shape}')"
+        f" THEN TRY_CAST(replace(substr({col}, 1, 19), 'T', ' ') AS TIMESTAMP) END"
+    )
+
+
+READING_CALENDAR_SQL = f"""
+WITH t AS (
+  SELECT record_id, meter_id, {_time_sql('read_time')} AS read_time
+  FROM ({RAW_RECORDS_SQL})
+)
+SELECT record_id, CAST(read_time AS DATE) AS read_date, substr(meter_id, 1, 2) AS meter_type,
+  CASE WHEN CAST(read_time AS TIME) = TIME '00:00:00' THEN CAST(read_time AS DATE) - 1
+       WHEN CAST(read_time AS TIME) >= TIME '00:15:00' THEN CAST(read_time AS DATE) END AS read_time_bias
+FROM t
+"""
+
+FAMILY_SQL = f"""
+SELECT record_id, CASE WHEN source = '{C.TMAP_SOURCE}' THEN 'LPI' ELSE 'LP' END AS family
+FROM ({RAW_RECORDS_SQL})
+"""
