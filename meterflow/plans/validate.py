@@ -287,3 +287,56 @@ FAMILY_SQL = f"""
 SELECT record_id, CASE WHEN source = '{C.TMAP_SOURCE}' THEN 'LPI' ELSE 'LP' END AS family
 FROM ({RAW_RECORDS_SQL})
 """
+
+
+def _int_sql(col: str) -> str:
+    """A non-negative 32-bit integer written in digits, else null."""
+    return (
+        f"CASE WHEN regexp_full_match({col}, '[0-9]+') AND TRY_CAST({col} AS HUGEINT) <= 2147483647"
+        f" THEN CAST({col} AS INTEGER) END"
+    )
+
+
+def _measure_sql(col: str) -> str:
+    """A measure as a number when it is one and fits the stored decimal, else null."""
+    return (
+        f"CASE WHEN regexp_full_match({col}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')"
+        f" THEN TRY_CAST(TRY_CAST({col} AS DOUBLE) AS DECIMAL(18,4)) END"
+    )
+
+
+TYPED_FEED_SQL = f"""
+SELECT record_id, source, meter_id, hist_mk,
+  {_time_sql('read_time')} AS read_time, {_time_sql('rec_time')} AS rec_time,
+  {_int_sql('rt_count')} AS rt_count, {_int_sql('comment')} AS comment,
+  {_int_sql('interval')} AS "interval", {_int_sql('note')} AS note, {_measure_sql('del_kwh')} AS del_kwh
+FROM ({RAW_RECORDS_SQL})
+"""
+
+READ_TIME_WARNINGS_SQL = f"""
+SELECT record_id,
+  CASE WHEN read_time > TIMESTAMP '2024-03-17 00:00:00' THEN 'W21001'
+       WHEN source = 'HES-DAS20180705'
+        AND read_time BETWEEN TIMESTAMP '2023-01-19 00:00:00' AND TIMESTAMP '2023-01-21 00:00:00' THEN 'W24001'
+       WHEN rec_time IS NOT NULL AND read_time > rec_time THEN 'W21002' END AS code
+FROM ({TYPED_FEED_SQL}) WHERE read_time IS NOT NULL
+"""
+
+LATENESS_SQL = f"""
+SELECT record_id, read_time <= TIMESTAMP '2024-03-10 00:00:00' AND hist_mk <> 1 AS is_late
+FROM ({TYPED_FEED_SQL}) WHERE read_time IS NOT NULL
+"""
+
+REJECT_RULES_SQL = f"""
+SELECT record_id,
+  CASE WHEN read_time IS NULL THEN 'E20001'
+       WHEN minute(read_time) % 15 <> 0 THEN 'E20002'
+       WHEN CAST(read_time AS DATE) > DATE '2024-03-18' THEN 'E20003'
+       WHEN rt_count IS NULL OR rt_count NOT IN (2, 6) THEN 'E20004'
+       WHEN del_kwh IS NULL THEN 'E20005'
+       WHEN meter_id IS NULL THEN 'E20006'
+       WHEN read_time < TIMESTAMP '2018-01-01 00:00:00' THEN 'E20007'
+       WHEN source = '{C.TMAP_SOURCE}' AND "interval" = 1 AND note = 1
+        AND coalesce(comment, 0) NOT BETWEEN 0 AND 4 THEN 'E20012' END AS code
+FROM ({TYPED_FEED_SQL})
+"""
