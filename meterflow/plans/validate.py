@@ -340,3 +340,32 @@ SELECT record_id,
         AND coalesce(comment, 0) NOT BETWEEN 0 AND 4 THEN 'E20012' END AS code
 FROM ({TYPED_FEED_SQL})
 """
+
+DUPLICATE_FLAGS_SQL = f"""
+WITH typed AS (
+  SELECT t.*, CASE WHEN t.source = '{C.TMAP_SOURCE}' THEN 'LPI' ELSE 'LP' END AS family,
+         r.raw_file, {_int_sql('r.file_seqno')} AS file_seqno, {_int_sql('r.rec_no')} AS rec_no,
+         {_time_sql('r.msg_time')} AS msg_time
+  FROM ({TYPED_FEED_SQL}) t JOIN ({RAW_RECORDS_SQL}) r USING (record_id)
+), feed AS (
+  SELECT record_id, 1 AS is_feed, meter_id, read_time, "interval", note,
+         CASE WHEN family = 'LPI' THEN comment ELSE rec_no END AS rec_key,
+         rec_time, msg_time, raw_file, file_seqno, code IS NULL AS valid
+  FROM typed JOIN ({REJECT_RULES_SQL}) USING (record_id)
+  WHERE meter_id IS NOT NULL AND read_time IS NOT NULL
+    AND NOT (read_time <= TIMESTAMP '2024-03-10 00:00:00' AND hist_mk <> 1)
+), stored AS (
+  SELECT CAST(NULL AS BIGINT) AS record_id, 0 AS is_feed, meter_id, read_time, "interval", note,
+         CASE WHEN upper(read_group) = 'LPI' THEN comment ELSE rec_no END AS rec_key,
+         rec_time, msg_time, raw_file, file_seqno, true AS valid
+  FROM curated_readings
+), pop AS (
+  SELECT *, row_number() OVER (ORDER BY is_feed, rec_time NULLS FIRST, msg_time NULLS FIRST,
+         raw_file NULLS FIRST, file_seqno NULLS FIRST, record_id NULLS FIRST) AS arrival
+  FROM (SELECT * FROM feed UNION ALL SELECT * FROM stored)
+)
+SELECT record_id,
+  coalesce(min(CASE WHEN valid THEN arrival END)
+           OVER (PARTITION BY meter_id, read_time, rec_key, "interval", note) < arrival, false) AS is_duplicate
+FROM pop WHERE is_feed = 1
+"""
