@@ -369,3 +369,51 @@ SELECT record_id,
            OVER (PARTITION BY meter_id, read_time, rec_key, "interval", note) < arrival, false) AS is_duplicate
 FROM pop WHERE is_feed = 1
 """
+
+
+def _version_sql(family: str) -> str:
+    """The version rule of one family as a sequential fold (recursive CTE) over the
+    candidates of each (meter, time) in arrival order, starting from the stored row."""
+    if family == C.LPI:
+        beats = "coalesce(c.comment, 0) > coalesce(f.cur_cmt, 0)"
+    else:
+        beats = "coalesce(c.msg_time > f.cur_msg, false) OR coalesce(c.rec_time > f.cur_rec, false)"
+    return f"""
+WITH RECURSIVE typed AS (
+  SELECT t.record_id, t.meter_id, t.read_time, t.rec_time, t.comment,
+         CASE WHEN t.source = '{C.TMAP_SOURCE}' THEN 'LPI' ELSE 'LP' END AS family,
+         r.raw_file, {_int_sql('r.file_seqno')} AS file_seqno, {_time_sql('r.msg_time')} AS msg_time
+  FROM ({TYPED_FEED_SQL}) t JOIN ({RAW_RECORDS_SQL}) r USING (record_id)
+), cand AS (
+  SELECT t.*, row_number() OVER (PARTITION BY meter_id, read_time ORDER BY rec_time NULLS FIRST,
+         msg_time NULLS FIRST, raw_file NULLS FIRST, file_seqno NULLS FIRST, record_id) AS k
+  FROM typed t JOIN ({DUPLICATE_FLAGS_SQL}) d USING (record_id) JOIN ({REJECT_RULES_SQL}) j USING (record_id)
+  WHERE t.family = '{family}' AND NOT d.is_duplicate AND j.code IS NULL
+), start AS (
+  SELECT k0.meter_id, k0.read_time, s.meter_id IS NOT NULL AS has, s.version AS ver,
+         s.msg_time AS cur_msg, s.rec_time AS cur_rec, s.comment AS cur_cmt
+  FROM (SELECT DISTINCT meter_id, read_time FROM cand) k0
+  LEFT JOIN curated_readings s
+    ON s.meter_id = k0.meter_id AND s.read_time = k0.read_time AND upper(s.read_group) = '{family}'
+), fold AS (
+  SELECT meter_id, read_time, 0 AS k, CAST(NULL AS BIGINT) AS record_id, false AS won,
+         has, ver, cur_msg, cur_rec, cur_cmt
+  FROM start
+  UNION ALL
+  SELECT f.meter_id, f.read_time, c.k, c.record_id, w.won,
+         f.has OR w.won,
+         CASE WHEN w.won THEN (CASE WHEN f.has THEN f.ver + 1 ELSE 1 END) ELSE f.ver END,
+         CASE WHEN w.won THEN c.msg_time ELSE f.cur_msg END,
+         CASE WHEN w.won THEN c.rec_time ELSE f.cur_rec END,
+         CASE WHEN w.won THEN c.comment ELSE f.cur_cmt END
+  FROM fold f JOIN cand c ON c.meter_id = f.meter_id AND c.read_time = f.read_time AND c.k = f.k + 1,
+       LATERAL (SELECT (NOT f.has) OR ({beats}) AS won) w
+)
+SELECT record_id, CASE WHEN won THEN 'won' ELSE 'stale' END AS outcome,
+       CASE WHEN won THEN ver END AS version
+FROM fold WHERE k > 0
+"""
+
+
+VERSION_LP_SQL = _version_sql(C.LP)
+VERSION_LPI_SQL = _version_sql(C.LPI)
