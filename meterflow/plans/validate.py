@@ -417,3 +417,56 @@ FROM fold WHERE k > 0
 
 VERSION_LP_SQL = _version_sql(C.LP)
 VERSION_LPI_SQL = _version_sql(C.LPI)
+
+
+def _measure_value_sql(col: str) -> str:
+    """A measure's stored value: in range, cut (never rounded) to the last 5 integer
+    and first 4 decimal digits; out of range, kept when it fits; else null."""
+    wide = f"TRY_CAST({col} AS DECIMAL(38,18))"
+    number = "'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?'"
+    return (
+        f"CASE WHEN NOT regexp_full_match({col}, {number}) THEN NULL"
+        f" WHEN {wide} IS NULL OR {wide} < 0 OR {wide} >= 99999999999999.9999"
+        f" THEN TRY_CAST({wide} AS DECIMAL(18,4))"
+        f" ELSE CAST((floor({wide} * 10000) / 10000) % 100000 AS DECIMAL(18,4)) END"
+    )
+
+
+SOURCE_DAY_SUMMARY_SQL = f"""
+WITH cal AS ({READING_CALENDAR_SQL}),
+late AS ({LATENESS_SQL}),
+dup AS ({DUPLICATE_FLAGS_SQL}),
+rej AS ({REJECT_RULES_SQL}),
+ver AS (SELECT * FROM ({VERSION_LP_SQL}) UNION ALL SELECT * FROM ({VERSION_LPI_SQL})),
+raw AS ({RAW_RECORDS_SQL}),
+rows AS (
+  SELECT r.record_id, r.source, c.read_time_bias, {_measure_value_sql('r.del_kwh')} AS del_kwh,
+         CASE WHEN coalesce(l.is_late, false) THEN 'late'
+              WHEN d.record_id IS NULL THEN 'rejected'
+              WHEN d.is_duplicate THEN 'duplicate'
+              WHEN j.code IS NOT NULL THEN 'rejected'
+              WHEN v.outcome = 'won' THEN 'accepted' ELSE 'stale' END AS outcome,
+         v.version, f.family, t.meter_id, t.read_time
+  FROM raw r
+  JOIN cal c USING (record_id)
+  JOIN ({TYPED_FEED_SQL}) t USING (record_id)
+  JOIN ({FAMILY_SQL}) f USING (record_id)
+  JOIN rej j USING (record_id)
+  LEFT JOIN late l USING (record_id)
+  LEFT JOIN dup d USING (record_id)
+  LEFT JOIN ver v USING (record_id)
+), current AS (
+  SELECT record_id FROM (
+    SELECT record_id, version, max(version) OVER (PARTITION BY family, meter_id, read_time) AS top
+    FROM rows WHERE outcome = 'accepted') WHERE version = top
+)
+SELECT source, read_time_bias,
+  count(*) FILTER (WHERE outcome = 'accepted') AS accepted_cnt,
+  count(*) FILTER (WHERE outcome = 'duplicate') AS duplicate_cnt,
+  count(*) FILTER (WHERE outcome = 'rejected') AS rejected_cnt,
+  count(*) FILTER (WHERE outcome = 'late') AS late_cnt,
+  count(*) FILTER (WHERE outcome = 'stale') AS stale_cnt,
+  CAST(sum(del_kwh) FILTER (WHERE record_id IN (SELECT record_id FROM current)) AS DECIMAL(38,4)) AS del_kwh_total
+FROM rows WHERE read_time_bias IS NOT NULL
+GROUP BY source, read_time_bias
+"""
