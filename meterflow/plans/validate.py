@@ -432,30 +432,35 @@ def _measure_value_sql(col: str) -> str:
     )
 
 
-SOURCE_DAY_SUMMARY_SQL = f"""
+FEED_OUTCOMES_SQL = f"""
 WITH cal AS ({READING_CALENDAR_SQL}),
 late AS ({LATENESS_SQL}),
 dup AS ({DUPLICATE_FLAGS_SQL}),
 rej AS ({REJECT_RULES_SQL}),
 ver AS (SELECT * FROM ({VERSION_LP_SQL}) UNION ALL SELECT * FROM ({VERSION_LPI_SQL})),
-raw AS ({RAW_RECORDS_SQL}),
-rows AS (
-  SELECT r.record_id, r.source, c.read_time_bias, {_measure_value_sql('r.del_kwh')} AS del_kwh,
-         CASE WHEN coalesce(l.is_late, false) THEN 'late'
-              WHEN d.record_id IS NULL THEN 'rejected'
-              WHEN d.is_duplicate THEN 'duplicate'
-              WHEN j.code IS NOT NULL THEN 'rejected'
-              WHEN v.outcome = 'won' THEN 'accepted' ELSE 'stale' END AS outcome,
-         v.version, f.family, t.meter_id, t.read_time
-  FROM raw r
-  JOIN cal c USING (record_id)
-  JOIN ({TYPED_FEED_SQL}) t USING (record_id)
-  JOIN ({FAMILY_SQL}) f USING (record_id)
-  JOIN rej j USING (record_id)
-  LEFT JOIN late l USING (record_id)
-  LEFT JOIN dup d USING (record_id)
-  LEFT JOIN ver v USING (record_id)
-), current AS (
+raw AS ({RAW_RECORDS_SQL})
+SELECT r.record_id, r.source, r.read_group, c.read_date, c.meter_type, c.read_time_bias,
+       {_measure_value_sql('r.del_kwh')} AS del_kwh, {_int_sql('r.rec_no')} AS rec_no,
+       {_int_sql('r.file_seqno')} AS file_seqno, {_time_sql('r.msg_time')} AS msg_time, r.raw_file,
+       CASE WHEN coalesce(l.is_late, false) THEN 'late'
+            WHEN d.record_id IS NULL THEN 'rejected'
+            WHEN d.is_duplicate THEN 'duplicate'
+            WHEN j.code IS NOT NULL THEN 'rejected'
+            WHEN v.outcome = 'won' THEN 'accepted' ELSE 'stale' END AS outcome,
+       v.version, f.family, t.meter_id, t.read_time, t.rec_time
+FROM raw r
+JOIN cal c USING (record_id)
+JOIN ({TYPED_FEED_SQL}) t USING (record_id)
+JOIN ({FAMILY_SQL}) f USING (record_id)
+JOIN rej j USING (record_id)
+LEFT JOIN late l USING (record_id)
+LEFT JOIN dup d USING (record_id)
+LEFT JOIN ver v USING (record_id)
+"""
+
+SOURCE_DAY_SUMMARY_SQL = f"""
+WITH rows AS ({FEED_OUTCOMES_SQL}),
+current AS (
   SELECT record_id FROM (
     SELECT record_id, version, max(version) OVER (PARTITION BY family, meter_id, read_time) AS top
     FROM rows WHERE outcome = 'accepted') WHERE version = top
@@ -470,3 +475,54 @@ SELECT source, read_time_bias,
 FROM rows WHERE read_time_bias IS NOT NULL
 GROUP BY source, read_time_bias
 """
+
+COLLISIONS_SQL = f"""
+WITH rows AS ({FEED_OUTCOMES_SQL}),
+acc AS (
+  SELECT record_id, 1 AS is_feed, meter_id, read_time, rec_no, del_kwh, rec_time, msg_time, raw_file, file_seqno
+  FROM rows WHERE family = 'LP' AND outcome IN ('accepted', 'stale')
+  UNION ALL
+  SELECT NULL, 0, meter_id, read_time, rec_no, del_kwh, rec_time, msg_time, raw_file, file_seqno
+  FROM curated_readings WHERE upper(read_group) = 'LP'
+), ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY meter_id, read_time ORDER BY is_feed, rec_time NULLS FIRST,
+         msg_time NULLS FIRST, raw_file NULLS FIRST, file_seqno NULLS FIRST, record_id NULLS FIRST) AS k
+  FROM acc
+), hits AS (
+  SELECT o.* FROM ordered o
+  WHERE o.is_feed = 1 AND EXISTS (
+    SELECT 1 FROM ordered e WHERE e.meter_id = o.meter_id AND e.read_time = o.read_time AND e.k < o.k
+      AND e.rec_no IS DISTINCT FROM o.rec_no AND e.del_kwh IS DISTINCT FROM o.del_kwh)
+)
+SELECT record_id, meter_id, read_time,
+       CAST(row_number() OVER (PARTITION BY meter_id, read_time ORDER BY k) AS INTEGER) AS data_no, rec_no, del_kwh
+FROM hits
+"""
+
+VALIDATION_SQL = f"""
+WITH rows AS ({FEED_OUTCOMES_SQL}), col AS ({COLLISIONS_SQL})
+SELECT r.record_id, r.family, r.outcome, CASE WHEN r.outcome = 'accepted' THEN r.version END AS version,
+       c.record_id IS NOT NULL AS collision
+FROM rows r LEFT JOIN col c USING (record_id)
+"""
+
+METER_QUALITY_SQL = f"""
+WITH rows AS ({FEED_OUTCOMES_SQL}), col AS ({COLLISIONS_SQL})
+SELECT r.meter_id, r.read_time_bias, count(*) AS total_cnt,
+  count(*) FILTER (WHERE outcome = 'accepted') AS accepted_cnt,
+  count(*) FILTER (WHERE outcome = 'duplicate') AS duplicate_cnt,
+  count(*) FILTER (WHERE outcome = 'rejected') AS rejected_cnt,
+  count(*) FILTER (WHERE outcome = 'late') AS late_cnt,
+  count(*) FILTER (WHERE outcome = 'stale') AS stale_cnt,
+  count(c.record_id) AS collision_cnt
+FROM rows r LEFT JOIN col c USING (record_id)
+GROUP BY r.meter_id, r.read_time_bias
+"""
+
+DUPLICATE_STATS_SQL = f"""
+WITH rows AS ({FEED_OUTCOMES_SQL})
+SELECT source, read_group, meter_type, meter_id, read_time, read_time_bias, count(*) AS dup_cnt,
+       min(rec_time) AS first_seen, max(rec_time) AS last_seen
+FROM rows WHERE outcome = 'duplicate'
+GROUP BY source, read_group, meter_type, meter_id, read_time, read_time_bias
+"""
