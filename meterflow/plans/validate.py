@@ -14,7 +14,9 @@ from meterflow import config as C
 from meterflow.functions import columns as X
 from meterflow.operators import quality as Q
 from meterflow.operators import stats as ST
+from meterflow.plans import feed_sql
 from meterflow.plans.context import Run
+from meterflow.plans.master import MASTER_MATCH_SQL
 from meterflow.sources import feed as FD
 
 
@@ -248,71 +250,19 @@ def missing_day_stats(spark: SparkSession, root: str) -> DataFrame:
     return ST.missing_day_stats(m)
 
 
-# Reference SQL (DuckDB dialect) for the decoding of the raw topic. A field's
-# text is the bare number as written, or the JSON string; '' and null are null.
-def _field_sql(name: str) -> str:
-    bare = f"""regexp_extract(value, '"{name}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)\\s*[,}}\\]]', 1)"""
-    return f"CASE WHEN json_valid(value) THEN nullif(coalesce(nullif({bare}, ''), json_extract_string(value, '$.{name}')), '') END"
+# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# feed jobs above, built on the decoding in ``feed_sql``.
+RAW_RECORDS_SQL = feed_sql.RAW_RECORDS_SQL
+READING_CALENDAR_SQL = feed_sql.CALENDAR_SQL
+TYPED_FEED_SQL = feed_sql.TYPED_FEED_SQL
 
 
-RAW_RECORDS_SQL = (
-    "SELECT record_id, topic, "
-    + ", ".join(f"{_field_sql(f)} AS {f}" for f in FD.TEXT_FIELDS)
-    + ", CASE WHEN regexp_full_match(h, '[0-9]+') AND TRY_CAST(h AS HUGEINT) <= 2147483647"
-    + " THEN CAST(h AS INTEGER) ELSE 0 END AS hist_mk"
-    + " FROM (SELECT *, " + _field_sql("hist_mk") + " AS h FROM reading_feed)"
-)
-
-def _time_sql(col: str) -> str:
-    """A time text as a zone-less time: first 19 characters, offset dropped."""
-    shape = "\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}(\\.\\d*)?(Z|[+-]\\d{2}(:?\\d{2})?)?"
-    return (
-        f"CASE WHEN regexp_full_match({col}, '{shape}')"
-        f" THEN TRY_CAST(replace(substr({col}, 1, 19), 'T', ' ') AS TIMESTAMP) END"
-    )
-
-
-READING_CALENDAR_SQL = f"""
-WITH t AS (
-  SELECT record_id, meter_id, {_time_sql('read_time')} AS read_time
-  FROM ({RAW_RECORDS_SQL})
-)
-SELECT record_id, CAST(read_time AS DATE) AS read_date, substr(meter_id, 1, 2) AS meter_type,
-  CASE WHEN CAST(read_time AS TIME) = TIME '00:00:00' THEN CAST(read_time AS DATE) - 1
-       WHEN CAST(read_time AS TIME) >= TIME '00:15:00' THEN CAST(read_time AS DATE) END AS read_time_bias
-FROM t
-"""
-
 FAMILY_SQL = f"""
 SELECT record_id, CASE WHEN source = '{C.TMAP_SOURCE}' THEN 'LPI' ELSE 'LP' END AS family
 FROM ({RAW_RECORDS_SQL})
 """
 
 
-def _int_sql(col: str) -> str:
-    """A non-negative 32-bit integer written in digits, else null."""
-    return (
-        f"CASE WHEN regexp_full_match({col}, '[0-9]+') AND TRY_CAST({col} AS HUGEINT) <= 2147483647"
-        f" THEN CAST({col} AS INTEGER) END"
-    )
-
-
-def _measure_sql(col: str) -> str:
-    """A measure as a number when it is one and fits the stored decimal, else null."""
-    return (
-        f"CASE WHEN regexp_full_match({col}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')"
-        f" THEN TRY_CAST(TRY_CAST({col} AS DOUBLE) AS DECIMAL(18,4)) END"
-    )
-
-
-TYPED_FEED_SQL = f"""
-SELECT record_id, source, meter_id, hist_mk,
-  {_time_sql('read_time')} AS read_time, {_time_sql('rec_time')} AS rec_time,
-  {_int_sql('rt_count')} AS rt_count, {_int_sql('comment')} AS comment,
-  {_int_sql('interval')} AS "interval", {_int_sql('note')} AS note, {_measure_sql('del_kwh')} AS del_kwh
-FROM ({RAW_RECORDS_SQL})
-"""
-
 READ_TIME_WARNINGS_SQL = f"""
 SELECT record_id,
   CASE WHEN read_time > TIMESTAMP '2024-03-17 00:00:00' THEN 'W21001'
@@ -344,8 +294,8 @@ FROM ({TYPED_FEED_SQL})
 DUPLICATE_FLAGS_SQL = f"""
 WITH typed AS (
   SELECT t.*, CASE WHEN t.source = '{C.TMAP_SOURCE}' THEN 'LPI' ELSE 'LP' END AS family,
-         r.raw_file, {_int_sql('r.file_seqno')} AS file_seqno, {_int_sql('r.rec_no')} AS rec_no,
-         {_time_sql('r.msg_time')} AS msg_time
+         r.raw_file, {feed_sql.int_sql('r.file_seqno')} AS file_seqno, {feed_sql.int_sql('r.rec_no')} AS rec_no,
+         {feed_sql.time_sql('r.msg_time')} AS msg_time
   FROM ({TYPED_FEED_SQL}) t JOIN ({RAW_RECORDS_SQL}) r USING (record_id)
 ), feed AS (
   SELECT record_id, 1 AS is_feed, meter_id, read_time, "interval", note,
@@ -382,7 +332,7 @@ def _version_sql(family: str) -> str:
 WITH RECURSIVE typed AS (
   SELECT t.record_id, t.meter_id, t.read_time, t.rec_time, t.comment,
          CASE WHEN t.source = '{C.TMAP_SOURCE}' THEN 'LPI' ELSE 'LP' END AS family,
-         r.raw_file, {_int_sql('r.file_seqno')} AS file_seqno, {_time_sql('r.msg_time')} AS msg_time
+         r.raw_file, {feed_sql.int_sql('r.file_seqno')} AS file_seqno, {feed_sql.time_sql('r.msg_time')} AS msg_time
   FROM ({TYPED_FEED_SQL}) t JOIN ({RAW_RECORDS_SQL}) r USING (record_id)
 ), cand AS (
   SELECT t.*, row_number() OVER (PARTITION BY meter_id, read_time ORDER BY rec_time NULLS FIRST,
@@ -419,19 +369,6 @@ VERSION_LP_SQL = _version_sql(C.LP)
 VERSION_LPI_SQL = _version_sql(C.LPI)
 
 
-def _measure_value_sql(col: str) -> str:
-    """A measure's stored value: in range, cut (never rounded) to the last 5 integer
-    and first 4 decimal digits; out of range, kept when it fits; else null."""
-    wide = f"TRY_CAST({col} AS DECIMAL(38,18))"
-    number = "'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?'"
-    return (
-        f"CASE WHEN NOT regexp_full_match({col}, {number}) THEN NULL"
-        f" WHEN {wide} IS NULL OR {wide} < 0 OR {wide} >= 99999999999999.9999"
-        f" THEN TRY_CAST({wide} AS DECIMAL(18,4))"
-        f" ELSE CAST((floor({wide} * 10000) / 10000) % 100000 AS DECIMAL(18,4)) END"
-    )
-
-
 FEED_OUTCOMES_SQL = f"""
 WITH cal AS ({READING_CALENDAR_SQL}),
 late AS ({LATENESS_SQL}),
@@ -440,8 +377,8 @@ rej AS ({REJECT_RULES_SQL}),
 ver AS (SELECT * FROM ({VERSION_LP_SQL}) UNION ALL SELECT * FROM ({VERSION_LPI_SQL})),
 raw AS ({RAW_RECORDS_SQL})
 SELECT r.record_id, r.source, r.read_group, c.read_date, c.meter_type, c.read_time_bias,
-       {_measure_value_sql('r.del_kwh')} AS del_kwh, {_int_sql('r.rec_no')} AS rec_no,
-       {_int_sql('r.file_seqno')} AS file_seqno, {_time_sql('r.msg_time')} AS msg_time, r.raw_file,
+       {feed_sql.measure_value_sql('r.del_kwh')} AS del_kwh, {feed_sql.int_sql('r.rec_no')} AS rec_no,
+       {feed_sql.int_sql('r.file_seqno')} AS file_seqno, {feed_sql.time_sql('r.msg_time')} AS msg_time, r.raw_file,
        CASE WHEN coalesce(l.is_late, false) THEN 'late'
             WHEN d.record_id IS NULL THEN 'rejected'
             WHEN d.is_duplicate THEN 'duplicate'
@@ -526,3 +463,28 @@ SELECT source, read_group, meter_type, meter_id, read_time, read_time_bias, coun
 FROM rows WHERE outcome = 'duplicate'
 GROUP BY source, read_group, meter_type, meter_id, read_time, read_time_bias
 """
+
+MISSING_DAYS_SQL = f"""
+WITH rows AS ({FEED_OUTCOMES_SQL}),
+acc AS (SELECT * FROM rows WHERE outcome = 'accepted')
+SELECT a.record_id, a.meter_id, a.read_time, a.read_date - 1 AS miss_read_date
+FROM acc a
+WHERE a.family = 'LP' AND NOT coalesce(a.rec_no < 97, false)
+  AND NOT EXISTS (SELECT 1 FROM curated_readings c
+                  WHERE c.meter_id = a.meter_id AND CAST(c.read_time AS DATE) = a.read_date - 1)
+  AND NOT EXISTS (SELECT 1 FROM acc b WHERE b.meter_id = a.meter_id AND b.read_date = a.read_date - 1)
+"""
+
+ERROR_LOG_SQL = f"""
+WITH raw AS ({RAW_RECORDS_SQL}), t AS ({TYPED_FEED_SQL}), j AS ({REJECT_RULES_SQL}),
+m AS (SELECT record_id, finding FROM ({MASTER_MATCH_SQL})),
+lineage AS (
+  SELECT r.record_id, r.raw_file, {feed_sql.int_sql('r.file_seqno')} AS file_seqno, r.source, t.meter_id, t.read_time
+  FROM raw r JOIN t USING (record_id)
+)
+SELECT l.record_id, j.code AS type_cd, 'validate' AS stage, l.raw_file, l.file_seqno, l.source, l.meter_id, l.read_time
+FROM lineage l JOIN j USING (record_id) WHERE j.code IS NOT NULL
+UNION ALL
+SELECT l.record_id, m.finding, 'master', l.raw_file, l.file_seqno, l.source, l.meter_id, l.read_time
+FROM lineage l JOIN m USING (record_id) WHERE m.finding IS NOT NULL
+"""
