@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.plans.context import Run
+from meterflow.plans.validate import SPLIT_VERSIONS_SQL
 from meterflow.sources import sinks as SK
 
 
@@ -22,3 +23,10 @@ def upsert_readings(spark: SparkSession, root: str) -> DataFrame:
     return Run(spark, root).current.select(
         F.col("family").alias("read_group"), "meter_id", "read_time", "version", "del_kwh"
     )
+
+
+# Reference SQL (DuckDB dialect): the stored table after the merge, one row per key.
+UPSERTED_READINGS_SQL = f"""
+SELECT family AS read_group, meter_id, read_time, version, del_kwh
+FROM ({SPLIT_VERSIONS_SQL}) WHERE target = 'current'
+"""

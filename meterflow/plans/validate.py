@@ -488,3 +488,18 @@ UNION ALL
 SELECT l.record_id, m.finding, 'master', l.raw_file, l.file_seqno, l.source, l.meter_id, l.read_time
 FROM lineage l JOIN m USING (record_id) WHERE m.finding IS NOT NULL
 """
+
+SPLIT_VERSIONS_SQL = f"""
+WITH rows AS ({FEED_OUTCOMES_SQL}),
+win AS (SELECT family, meter_id, read_time, version, record_id, del_kwh FROM rows WHERE outcome = 'accepted'),
+stored AS (
+  SELECT upper(read_group) AS family, meter_id, read_time, version, CAST(NULL AS BIGINT) AS record_id, del_kwh
+  FROM curated_readings
+),
+top AS (SELECT family, meter_id, read_time, max(version) AS v FROM win GROUP BY family, meter_id, read_time)
+SELECT CASE WHEN w.version = t.v THEN 'current' ELSE 'superseded' END AS target, w.*
+FROM win w JOIN top t USING (family, meter_id, read_time)
+UNION ALL
+SELECT CASE WHEN t.v IS NULL THEN 'current' ELSE 'superseded' END AS target, s.*
+FROM stored s LEFT JOIN top t USING (family, meter_id, read_time)
+"""
