@@ -384,7 +384,7 @@ SELECT r.record_id, r.source, r.read_group, c.read_date, c.meter_type, c.read_ti
             WHEN d.is_duplicate THEN 'duplicate'
             WHEN j.code IS NOT NULL THEN 'rejected'
             WHEN v.outcome = 'won' THEN 'accepted' ELSE 'stale' END AS outcome,
-       v.version, f.family, t.meter_id, t.read_time, t.rec_time
+       v.version, f.family, t.meter_id, t.read_time, t.rec_time, t."interval"
 FROM raw r
 JOIN cal c USING (record_id)
 JOIN ({TYPED_FEED_SQL}) t USING (record_id)
