@@ -503,3 +503,21 @@ UNION ALL
 SELECT CASE WHEN t.v IS NULL THEN 'current' ELSE 'superseded' END AS target, s.*
 FROM stored s LEFT JOIN top t USING (family, meter_id, read_time)
 """
+
+OVERFLOW_REPAIR_SQL = "\nUNION ALL\n".join(
+    f"""SELECT record_id, '{m}' AS measure,
+       CAST((floor(w * 10000) / 10000) % 100000 AS DECIMAL(18,4)) AS value,
+       CASE WHEN w >= 100000 OR w <> floor(w * 10000) / 10000 THEN 'W21010' END AS code
+FROM (SELECT record_id, TRY_CAST({m} AS DECIMAL(38,18)) AS w, {m} AS txt FROM ({RAW_RECORDS_SQL}))
+WHERE regexp_full_match(txt, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+  AND w >= 0 AND w < 99999999999999.9999"""
+    for m in C.MEASURES
+)
+
+MISSING_DAY_STATS_SQL = f"""
+WITH rows AS ({FEED_OUTCOMES_SQL})
+SELECT r.source, r.family AS read_group, r.meter_type, m.meter_id, m.miss_read_date,
+       min(m.read_time) AS refer_min_read_time, max(m.read_time) AS refer_max_read_time, count(*) AS refer_cnt
+FROM ({MISSING_DAYS_SQL}) m JOIN rows r USING (record_id)
+GROUP BY r.source, r.family, r.meter_type, m.meter_id, m.miss_read_date
+"""
