@@ -521,3 +521,20 @@ SELECT r.source, r.family AS read_group, r.meter_type, m.meter_id, m.miss_read_d
 FROM ({MISSING_DAYS_SQL}) m JOIN rows r USING (record_id)
 GROUP BY r.source, r.family, r.meter_type, m.meter_id, m.miss_read_date
 """
+
+MERGED_DUPLICATE_STATS_SQL = f"""
+WITH d AS ({DUPLICATE_STATS_SQL}),
+u AS (
+  SELECT source, read_group, meter_id, read_time, CAST(dup_cnt AS BIGINT) AS c, log_start_time AS lo,
+         log_upd_time AS hi, meter_type, read_time_bias, 1 AS stored
+  FROM duplicate_counts
+  UNION ALL
+  SELECT source, read_group, meter_id, read_time, dup_cnt, first_seen, last_seen, meter_type, read_time_bias, 0
+  FROM d
+)
+SELECT source, read_group, meter_id, read_time,
+       coalesce(max(meter_type) FILTER (WHERE stored = 1), max(meter_type)) AS meter_type,
+       coalesce(max(read_time_bias) FILTER (WHERE stored = 1), max(read_time_bias)) AS read_time_bias,
+       sum(c) AS dup_cnt, min(lo) AS log_start_time, max(hi) AS log_upd_time
+FROM u GROUP BY source, read_group, meter_id, read_time
+"""
