@@ -538,3 +538,53 @@ SELECT source, read_group, meter_id, read_time,
        sum(c) AS dup_cnt, min(lo) AS log_start_time, max(hi) AS log_upd_time
 FROM u GROUP BY source, read_group, meter_id, read_time
 """
+
+
+def _warnings_sql() -> str:
+    """Per record, the list of (type_cd, col_nm) format warnings in field order."""
+    parts = []
+    for f in FD.TEXT_FIELDS:
+        raw = f'r."{f}"'
+        if f in FD.TIME_FIELDS:
+            code = f"CASE WHEN {raw} IS NOT NULL AND ({feed_sql.time_sql(raw)}) IS NULL THEN 'W20001' END"
+        elif f in FD.INT_FIELDS:
+            code = f"CASE WHEN {raw} IS NOT NULL AND ({feed_sql.int_sql(raw)}) IS NULL THEN 'W20006' END"
+        elif f in C.MEASURES:
+            wide = f"TRY_CAST({raw} AS DECIMAL(38,18))"
+            number = "'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?'"
+            code = (
+                f"CASE WHEN {raw} IS NULL THEN NULL WHEN NOT regexp_full_match({raw}, {number}) THEN 'W20004'"
+                f" WHEN {wide} IS NULL OR {wide} < 0 OR {wide} >= 99999999999999.9999 THEN 'W20005' END"
+            )
+        else:
+            code = None
+        if f in FD.REQUIRED_FIELDS:
+            null_code = f"CASE WHEN {raw} IS NULL THEN 'W_NULL' END"
+            code = null_code if code is None else f"coalesce({code}, {null_code})"
+        if f == "rt_count":
+            code = f"coalesce({code}, CASE WHEN ({feed_sql.int_sql(raw)}) = 0 THEN 'W23001' END)"
+        if code is not None:
+            parts.append(f"{{'type_cd': {code}, 'col_nm': '{f}'}}")
+    return "list_filter([" + ", ".join(parts) + "], lambda w: w.type_cd IS NOT NULL)"
+
+
+FORMAT_CHECKS_SQL = f"""
+SELECT r.record_id, t.meter_id, t.read_time, {feed_sql.int_sql('r.rec_no')} AS rec_no, t.comment,
+       t."interval", t.note, {feed_sql.measure_value_sql('r.del_kwh')} AS del_kwh,
+       {feed_sql.measure_value_sql('r.del_kvarh_lag')} AS del_kvarh_lag, t.rt_count, t.rec_time,
+       {feed_sql.time_sql('r.msg_time')} AS msg_time, {_warnings_sql()} AS warn_codes
+FROM ({RAW_RECORDS_SQL}) r JOIN ({TYPED_FEED_SQL}) t USING (record_id)
+"""
+
+WARNING_LOG_SQL = f"""
+WITH f AS ({FORMAT_CHECKS_SQL}),
+o AS (SELECT record_id, 'W21010' AS type_cd, measure AS col_nm FROM ({OVERFLOW_REPAIR_SQL}) WHERE code IS NOT NULL),
+rt AS (SELECT record_id, code AS type_cd, 'read_time' AS col_nm FROM ({READ_TIME_WARNINGS_SQL}) WHERE code IS NOT NULL),
+w AS (
+  SELECT record_id, u.w.type_cd AS type_cd, u.w.col_nm AS col_nm FROM (SELECT record_id, unnest(warn_codes) AS w FROM f) u
+  UNION ALL SELECT * FROM o
+  UNION ALL SELECT * FROM rt
+)
+SELECT w.record_id, w.type_cd, w.col_nm, f.rt_count, f.meter_id, f.read_time
+FROM w JOIN f USING (record_id)
+"""

@@ -35,6 +35,12 @@ def duck(root: str):
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, tuple):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, decimal.Decimal):
