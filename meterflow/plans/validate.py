@@ -588,3 +588,15 @@ w AS (
 SELECT w.record_id, w.type_cd, w.col_nm, f.rt_count, f.meter_id, f.read_time
 FROM w JOIN f USING (record_id)
 """
+
+FILE_QUALITY_SQL = f"""
+WITH raw AS (SELECT record_id, raw_file, {feed_sql.int_sql('file_seqno')} AS file_seqno FROM ({RAW_RECORDS_SQL})),
+findings AS (
+  SELECT record_id, type_cd FROM ({WARNING_LOG_SQL})
+  UNION ALL
+  SELECT record_id, type_cd FROM ({ERROR_LOG_SQL})
+)
+SELECT r.raw_file, r.file_seqno, f.type_cd, count(*) AS finding_cnt, count(DISTINCT f.record_id) AS reading_cnt
+FROM findings f JOIN raw r USING (record_id)
+GROUP BY r.raw_file, r.file_seqno, f.type_cd
+"""
