@@ -349,3 +349,36 @@ FROM deliveries
 WHERE regexp_matches(lower(path), '\.(csv|xml|gz)$')
   AND upper(split_part(regexp_replace(path, '^[A-Za-z0-9+.-]+://[^/]*/', ''), '/', 2)) = 'LP'
 """
+
+
+# Reference SQL (DuckDB dialect): lineage of every delivery. The original name of
+# a .gz file is read from its gzip header (FNAME when the FLG byte has bit 8 and
+# no extra field), else the object name without .gz.
+FILE_LINEAGE_SQL = r"""
+WITH d AS (
+  SELECT delivery_id, path, file_type, regexp_extract(path, '[^/]*$') AS obj, hex(content) AS h,
+         regexp_matches(lower(path), '\.gz$') AS gz
+  FROM deliveries
+), named AS (
+  SELECT *,
+    CASE WHEN gz THEN coalesce(
+      CASE WHEN substr(h, 1, 4) = '1F8B' AND (strpos('0123456789ABCDEF', substr(h, 8, 1)) - 1) & 8 = 8
+                AND (strpos('0123456789ABCDEF', substr(h, 8, 1)) - 1) & 4 = 0
+           THEN nullif(decode(unhex(regexp_extract(substr(h, 21), '^((?:[0-9A-F][1-9A-F]|[1-9A-F]0)*)00', 1))), '') END,
+      regexp_replace(obj, '(?i)\.gz$', '')) ELSE obj END AS raw_file
+  FROM d
+), k AS (
+  SELECT *, regexp_replace(raw_file, '\.[^.]*$', '') AS file_key,
+         regexp_replace(regexp_replace(regexp_replace(path, '^[A-Za-z0-9+.-]+://[^/]*/', ''), '/[^/]*$', ''), '/+$', '') AS file_path
+  FROM named
+), dd AS (
+  SELECT *, CASE WHEN regexp_matches(file_path, '(^|/)[0-9]{4}/[0-9]{2}/[0-9]{2}$') THEN TRY_CAST(
+      regexp_extract(file_path, '([0-9]{4})/([0-9]{2})/([0-9]{2})$', 1) || '-' ||
+      regexp_extract(file_path, '([0-9]{4})/([0-9]{2})/([0-9]{2})$', 2) || '-' ||
+      regexp_extract(file_path, '([0-9]{4})/([0-9]{2})/([0-9]{2})$', 3) AS DATE) END AS file_dir_date
+  FROM k
+)
+SELECT delivery_id, raw_file, file_key, file_path, file_dir_date, CAST(date_trunc('month', file_dir_date) AS DATE) AS file_dir_ym,
+       CASE WHEN lower(file_type) = 'csv' THEN split_part(file_key, '_', 2) END AS read_group
+FROM dd
+"""
