@@ -382,3 +382,13 @@ SELECT delivery_id, raw_file, file_key, file_path, file_dir_date, CAST(date_trun
        CASE WHEN lower(file_type) = 'csv' THEN split_part(file_key, '_', 2) END AS read_group
 FROM dd
 """
+
+# Reference SQL (DuckDB dialect): redelivered names continue the ledger's numbering.
+FILE_SEQNO_SQL = f"""
+WITH l AS ({FILE_LINEAGE_SQL}),
+base AS (SELECT raw_file, max(file_seqno) AS b FROM file_log GROUP BY raw_file)
+SELECT d.delivery_id, l.raw_file,
+       CAST(coalesce(base.b, 0) + row_number() OVER (PARTITION BY l.raw_file ORDER BY d.rec_time, d.delivery_id) AS INTEGER)
+         AS file_seqno
+FROM deliveries d JOIN l USING (delivery_id) LEFT JOIN base ON base.raw_file = l.raw_file
+"""
