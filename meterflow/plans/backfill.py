@@ -142,3 +142,6 @@ SELECT o.file_batch_no,
        AND date_diff('day', o.start_date, o.end_date) + 1 > 0 AS is_done
 FROM backfill_orders o
 """
+
+# The tracking job's output rows are those of the order progress.
+BACKFILL_TRACKING_SQL = BACKFILL_PROGRESS_SQL
