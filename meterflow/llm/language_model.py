@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm.languages import remainder
-from meterflow.llm.text import flat, runs, word_hashes, words
+from meterflow.llm.text import RUN_BYTES, flat, runs, word_hashes, words
 from meterflow.llm.workspace import Workspace
 from meterflow.sources.tables import read_table
 
@@ -186,7 +186,7 @@ def _by_prefix(work):
 
 def _texts(table: pa.Table) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     for batch in table.select(["id", "learn", "text"]).combine_chunks().to_batches():
-        for part in runs(batch):
+        for part in runs(batch, limit=RUN_BYTES // 2):
             yield part, *flat(part.column("text"))
 
 
@@ -210,10 +210,11 @@ def _needs(table: pa.Table) -> pa.Table:
         ):
             place, names = pd.factorize(own)
             found[kind].append(pd.DataFrame({"key": names, "n": np.bincount(place, weight, len(names))}))
-            if len(found[kind]) > 8:
+            if len(found[kind]) > 4:
                 found[kind] = [pd.concat(found[kind]).groupby("key", as_index=False, sort=False).sum()]
     block = table["block"][0].as_py()
-    parts = [pd.concat(x).groupby("key", as_index=False, sort=False).sum().assign(kind=kind, block=block) for kind, x in found.items()]
+    # In order of the key, so that files and shuffles of them are small.
+    parts = [pd.concat(x).groupby("key", as_index=False).sum().assign(kind=kind, block=block) for kind, x in found.items()]
     whole = pd.concat(parts).astype({"n": "int64", "kind": "int32", "block": "int32"})
     return pa.Table.from_pandas(whole[["block", "kind", "key", "n"]], preserve_index=False)
 
@@ -239,7 +240,8 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
     n_blocks = max(spark.sparkContext.defaultParallelism, -(-size // BLOCK_BYTES))
     texts = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)).cast("int"))
     needs = space.save(texts.groupBy("block").applyInArrow(_needs, "block int, kind int, key long, n long"), "needs")
-    learned = space.save(needs.groupBy("kind", "key").agg(F.sum("n").alias("n")), "learned")
+    sums = needs.groupBy("kind", "key").agg(F.sum("n").alias("n"))
+    learned = space.save(sums.sortWithinPartitions("kind", "key"), "learned")
     known = learned.where((F.col("kind") == WORD) & (F.col("n") > 0)).agg(F.sum("n").alias("all"), F.count("*").alias("distinct")).first()
     n_all, n_distinct = known["all"] or 0, known["distinct"]
 
