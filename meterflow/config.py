@@ -101,8 +101,6 @@ class Settings:
     slot_minutes: int = 15
     gap_hours: int = 24
     request_ttl_days: int = 10
-    state_ttl_days: int = 60
-    replay_state_ttl_days: int = 11
     topic_partitions: int = 3
     # Files per micro-batch when a stored table is read as a stream; bounds the
     # first batch of a large table instead of taking every file at once.

@@ -59,7 +59,8 @@ def expand_backfill_days(orders: DataFrame, read_group: str = "LP", limit: int |
 def backfill_context(orders: DataFrame, stored: DataFrame, read_group: str = "LP") -> DataFrame:
     """Stored readings of the order's family from start_date - 7 days + 15 minutes to
     start_date + 1 day, inclusive; a row needed by several orders appears once."""
-    o = ready_orders(orders, read_group).select(
+    ready = ready_orders(orders, read_group).where(F.col("end_date") >= F.col("start_date"))
+    o = ready.select(
         F.upper(F.col("read_group")).alias("_g"),
         (F.col("start_date").cast("timestamp_ntz") - F.expr("INTERVAL 7 DAYS") + F.expr("INTERVAL 15 MINUTES")).alias("_lo"),
         (F.col("start_date").cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")).alias("_hi"),

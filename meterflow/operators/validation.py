@@ -138,7 +138,8 @@ def _lp_wins(df: DataFrame) -> DataFrame:
     w_all = Window.partitionBy(*KEY)
     w_run = Window.partitionBy(*KEY).orderBy("pos")
     w_before = w_run.rowsBetween(Window.unboundedPreceding, -1)
-    w_group = Window.partitionBy(*KEY, "rec_time").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    # The stored row may share a rec_time with feed rows, but it starts no group of theirs.
+    w_group = Window.partitionBy(*KEY, "rec_time", "is_feed").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     feed, msg, rec, pos = F.col("is_feed"), F.col("msg_time"), F.col("rec_time"), F.col("pos")
     stored = ~feed
     s_has = F.max(stored.cast("int")).over(w_all) == 1

@@ -8,9 +8,8 @@ such folder (a local run or a test) is a fresh local folder created and set.
 
 from __future__ import annotations
 
-import hashlib
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -31,31 +30,10 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
-def _code_version() -> str:
-    """Fingerprint of this package's source. Stream checkpoints and the state
-    beside them are only valid for the code that wrote them, so a changed job
-    starts from fresh folders instead of resuming state of another layout."""
-    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    digest = hashlib.sha1()
-    for folder, _, names in sorted(os.walk(package)):
-        for name in sorted(names):
-            if name.endswith(".py"):
-                with open(os.path.join(folder, name), "rb") as f:
-                    digest.update(name.encode())
-                    digest.update(f.read())
-    return digest.hexdigest()[:12]
-
-
-CODE_VERSION = _code_version()
-
-
-def job_dir(spark: SparkSession, job: str, root: str) -> str:
-    """A stable folder for one job over one input root and one version of the
-    code, so a rerun resumes or overwrites the same outputs instead of adding
-    new ones."""
-    where = root if "://" in root else os.path.abspath(root)
-    tag = hashlib.sha1(where.encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/meterflow/{job}/{CODE_VERSION}/{tag}"
+def new_job_dir(spark: SparkSession, job: str) -> str:
+    """A folder of its own for one run of a job. To resume a stream, or to write the same
+    tables again, give the job the folder of the earlier run instead."""
+    return f"{shared_dir(spark)}/meterflow/{job}-{uuid.uuid4().hex}"
 
 
 def exists(spark: SparkSession, path: str) -> bool:

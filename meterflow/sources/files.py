@@ -81,32 +81,28 @@ def _inflate(b: bytes | None) -> bytes | None:
         return None
 
 
-@F.pandas_udf(T.BinaryType())
-def gunzip(content: pd.Series) -> pd.Series:
-    """Inflate gzip bytes, batch by batch through Arrow; null when corrupt."""
-    return content.map(_inflate)
-
-
-def _byte(text: Column, i: int) -> Column:
-    return F.ascii(F.substring(text, i, 1))
-
-
-def gzip_name(content) -> Column:
-    """Original file name from a gzip header (RFC 1952 FNAME), null when absent.
-
-    Header: ID1 ID2 CM FLG MTIME(4) XFL OS, then XLEN and extra field when FLG
-    has FEXTRA (4), then the zero-terminated name when FLG has FNAME (8). The
-    bytes are read as Latin-1 so that each byte is one character."""
-    head = F.decode(F.substring(X.col_(content), 1, 1024), "ISO-8859-1")
-    flg = _byte(head, 4)
-    has_extra = (flg.bitwiseAND(F.lit(4))) != 0
-    has_name = (flg.bitwiseAND(F.lit(8))) != 0
-    start = F.when(has_extra, F.lit(13) + _byte(head, 11) + _byte(head, 12) * 256).otherwise(F.lit(11))
-    raw = F.substring_index(F.substring(head, start, 1024), "\u0000", 1)
-    name = F.decode(F.encode(raw, "ISO-8859-1"), "UTF-8")
-    return F.when(
-        (_byte(head, 1) == 0x1F) & (_byte(head, 2) == 0x8B) & has_name & (F.length(raw) > 0), name
-    )
+def _header_name(b: bytes | None) -> str | None:
+    """The original name in a gzip header (RFC 1952), None when there is none.
+
+    The header is ID1 ID2 CM FLG MTIME(4) XFL OS, an extra field with its length before it
+    when FLG has bit 4, and a zero-terminated name when it has bit 8. Names are Latin-1 by
+    the standard, but many writers put UTF-8, so that is tried first."""
+    if not b or len(b) < 12 or b[:2] != b"\x1f\x8b" or not b[3] & 8:
+        return None
+    start = 12 + int.from_bytes(b[10:12], "little") if b[3] & 4 else 10
+    end = b.find(0, start)
+    if end <= start:
+        return None
+    try:
+        return b[start:end].decode()
+    except UnicodeDecodeError:
+        return b[start:end].decode("latin-1")
+
+
+@F.pandas_udf(T.StructType([T.StructField("body", T.BinaryType()), T.StructField("name", T.StringType())]))
+def gunzip(content: pd.Series) -> pd.DataFrame:
+    """Inflated bytes (null when corrupt) and the name in the header, batch by batch through Arrow."""
+    return pd.DataFrame({"body": content.map(_inflate), "name": content.map(_header_name)}, dtype=object)
 
 
 def read_gzip_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -117,13 +113,13 @@ def read_gzip_deliveries(deliveries: DataFrame) -> DataFrame:
     UTF-8 (byte-order mark kept). ``utf8_ok`` tells whether the bytes were valid."""
     name = file_name("path")
     is_gz = F.lower(F.col("path")).endswith(".gz")
-    body = F.when(is_gz, gunzip(F.col("content"))).otherwise(F.col("content"))
-    staged = deliveries.select(
+    unpacked = deliveries.select(
+        "*", is_gz.alias("_gz"), name.alias("_name"), gunzip(F.when(is_gz, F.col("content"))).alias("_file")
+    )
+    staged = unpacked.select(
         "*",
-        is_gz.alias("_gz"),
-        name.alias("_name"),
-        body.alias("_body"),
-        F.when(is_gz, gzip_name(F.col("content"))).alias("_hdr_name"),
+        F.when(F.col("_gz"), F.col("_file.body")).otherwise(F.col("content")).alias("_body"),
+        F.col("_file.name").alias("_hdr_name"),
     )
     text = F.col("_body").cast("string")
     return staged.select(
@@ -141,11 +137,11 @@ def read_gzip_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def unwrap_soap(files: DataFrame) -> DataFrame:
-    """The first CDATA section's content when there is one, else the whole text,
+    """The first closed CDATA section's content when there is one, else the whole text,
     then leading white space removed."""
     t = F.col("text")
     inner = F.regexp_extract(t, r"(?s)<!\[CDATA\[(.*?)\]\]>", 1)
-    body = F.when(F.instr(t, "<![CDATA[") > 0, inner).otherwise(t)
+    body = F.when(t.rlike(r"(?s)<!\[CDATA\[.*?\]\]>"), inner).otherwise(t)
     return files.select("*", F.regexp_replace(body, r"^\s+", "").alias("body"))
 
 

@@ -40,8 +40,9 @@ EVENT_MESSAGE = _struct(
     ("Payload", _struct(("MeterReadings", _struct(("MeterReading", T.ArrayType(METER_READING)))))),
     ("_corrupt_record", S),
 )
-XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
-ROOT_PATTERN = r"^(<\?xml[^>]*\?>\s*)?<([A-Za-z_][\w.-]*:)?EventMessage[\s>/]"
+XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "ignoreNamespace": "true", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+# The root element may follow a declaration, comments and processing instructions.
+ROOT_PATTERN = r"^\uFEFF?(?s:\s*(<\?.*?\?>|<!--.*?-->))*\s*<([A-Za-z_][\w.-]*:)?EventMessage[\s>/]"
 
 
 def _empty_null(c: Column) -> Column:
@@ -62,7 +63,6 @@ def parse_messages(bodies: DataFrame) -> DataFrame:
         F.col("body").rlike(ROOT_PATTERN)
         & F.col("msg").isNotNull()
         & F.col("msg._corrupt_record").isNull()
-        & F.col("msg.Header").isNotNull()
     )
     return staged.select("*", F.coalesce(parsed, F.lit(False)).alias("parsed"))
 
@@ -337,7 +337,7 @@ def cast_register_values(decoded: DataFrame) -> DataFrame:
         "measure",
         "value_type",
         code.alias("type_cd"),
-        F.when(vt.isin("integer", "bigint"), integral).otherwise(typed).alias("value_text_clean"),
+        F.when(code.isNull() & vt.isin("integer", "bigint"), integral).otherwise(typed).alias("value_text_clean"),
         F.when(code.isNull() & vt.isin("double", "float", "decimal"), dbl).alias("value_double"),
         F.when(code.isNull() & vt.isin("integer", "bigint"), integral.try_cast("bigint")).alias("value_long"),
         F.when(code.isNull() & (vt == "timestamp"), X.parse_time_text(v)).alias("value_time"),

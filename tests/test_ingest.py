@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from meterflow.plans import ingest as I
 from meterflow.plans.context import Run
 from meterflow.sources import files as FL
+from meterflow.sources import xml as XM
 
 DEL_KWH = "0.0.2.9.1.2.12.0.0.0.0.0.0.0.0.3.72.0"
 REC_KWH = "0.0.2.9.19.2.12.0.0.0.0.0.0.0.0.3.72.0"
@@ -127,5 +128,37 @@ def test_xml_and_csv_deliveries_round_trip(spark, small):
 def test_gzip_name_falls_back_to_the_object_name(spark):
     no_name = gzip.compress(b"<x/>", mtime=0)
     df = spark.createDataFrame([(no_name,), (gz("inner.xml", b"<x/>"),)], "content binary")
-    got = [r[0] for r in df.select(FL.gzip_name(F.col("content"))).collect()]
+    got = [r[0] for r in df.select(FL.gunzip(F.col("content"))["name"]).collect()]
     assert got == [None, "inner.xml"]
+
+
+def test_gzip_names_of_any_header(spark):
+    def packed(flags: int, between: bytes) -> bytes:
+        return b"\x1f\x8b\x08" + bytes([flags]) + gzip.compress(b"<x/>", mtime=0)[4:10] + between + gzip.compress(b"<x/>", mtime=0)[10:]
+
+    extra = (2000).to_bytes(2, "little") + b"e" * 2000 + b"inner.xml\0"
+    rows = [(packed(12, extra),), (packed(8, "z\xe4hler.xml".encode("latin-1") + b"\0"),), (packed(8, "zähler.xml".encode() + b"\0"),), (b"\x1f\x8b",), (None,)]
+    df = spark.createDataFrame(rows, "content binary").select(FL.gunzip(F.col("content")).alias("f"))
+    got = [(r.f.name, r.f.body and bytes(r.f.body)) for r in df.collect()]
+    assert got == [("inner.xml", b"<x/>"), ("zähler.xml", b"<x/>"), ("zähler.xml", b"<x/>"), (None, None), (None, None)]
+
+
+def test_bodies_of_messages(spark):
+    message = "<EventMessage><Payload/></EventMessage>"
+    texts = ["<a><![CDATA[ " + message + "]]></a>", "<a><![CDATA[" + message, message]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [r.body for r in FL.unwrap_soap(df).collect()] == [message, texts[1], message]
+
+
+def test_messages_without_header_with_comment_and_with_prefix(spark):
+    head = "<Header><Source>HES-CHT20180705</Source><Timestamp>2024-03-14 05:00:00</Timestamp></Header>"
+    bodies = [
+        "<EventMessage><Payload/></EventMessage>",
+        f"<?xml version='1.0'?><!-- made up for the test --><EventMessage>{head}</EventMessage>",
+        f"<m:EventMessage xmlns:m='u'>{head.replace('<', '<m:').replace('<m:/', '</m:')}</m:EventMessage>",
+        f"<EventMessage>{head}",
+        f"<Other>{head}</Other>",
+    ]
+    df = spark.createDataFrame(list(enumerate(bodies)), "delivery_id int, body string")
+    got = XM.message_header(XM.parse_messages(df)).select("delivery_id", XM.gate_code().alias("code"), "msg_time_text").orderBy("delivery_id")
+    assert [(r.code, r.msg_time_text is not None) for r in got.collect()] == [(10, False), (11, True), (11, True), (9, False), (9, False)]

@@ -55,7 +55,10 @@ def _random_groups(seed: int, groups: int):
     rnd = random.Random(seed)
     rows, rid = [], 0
     times = [None, T0, T0 + dt.timedelta(hours=1), T0 + dt.timedelta(hours=2), T0 + dt.timedelta(days=1)]
+    every = times
     for g in range(groups):
+        # In half of the groups all rows share two times, so that stored and feed rows often have the same.
+        times = every if g % 2 else [None, *rnd.sample(every[1:], 2)]
         family = rnd.choice(["LP", "LPI"])
         meter = f"MT{g:08d}"
         if rnd.random() < 0.5:
@@ -69,6 +72,18 @@ def _random_groups(seed: int, groups: int):
     return rows
 
 
+def test_stored_row_with_the_same_receipt_time(spark):
+    def at(hour):
+        return None if hour is None else T0.replace(hour=hour)
+
+    rows = [(0, "LP", "MT1", T0, None, at(1), at(5), None, None, 1, False)]
+    for i, (msg, rec) in enumerate([(2, 3), (None, 5), (3, 5), (4, 5)], start=1):
+        rows.append((i, "LP", "MT1", T0, None, at(msg), at(rec), None, None, None, True))
+    cand = spark.createDataFrame(rows, SCHEMA).select("*", arrival_pos(F.col("is_feed")).alias("pos"))
+    got = {r["record_id"]: r["won"] for r in version_candidates(cand).collect()}
+    assert got == {0: False, 1: True, 2: True, 3: False, 4: False}
+
+
 @pytest.mark.parametrize("seed", [7, 11, 23])
 def test_versions_match_the_sequential_rule(spark, seed):
     rows = _random_groups(seed=seed, groups=400)
