@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterflow.llm.tokens import encoder
+from meterflow.llm.text import runs
+from meterflow.llm.tokens import RUN_BYTES, encoder
 from meterflow.sources.tables import read_table
 
 ID_BYTES = 4
@@ -155,10 +156,9 @@ def pack_texts(
 
         for batch in batches:
             kind = batch.column(0).type
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
-                for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                    packer.add(doc, encode(text) + end)
+            for part in runs(batch, limit=RUN_BYTES):
+                for doc, ids in zip(part.column(0).to_pylist(), encode(part.column(1)), strict=True):
+                    packer.add(doc, ids + end)
                     seen += 1
                     if seen % BLOCK_DOCUMENTS == 0:
                         packer.close()

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm.packing import word_vocabulary
-from meterflow.llm.tokens import encoder
+from meterflow.llm.text import runs
+from meterflow.llm.tokens import RUN_BYTES, encoder
 from meterflow.llm.workspace import Workspace
 from meterflow.sources.tables import read_table
 
@@ -102,9 +103,8 @@ def write_token_files(
         code = encoder(tokenizer)
         wide = code.library.get_vocab_size() > 1 << 16
         for whole in batches:
-            for start in range(0, len(whole), 500):
-                batch = whole.slice(start, 500)
-                ids = [code.encode(t) + end for t in batch.column(1).to_pylist()]
+            for batch in runs(whole, limit=RUN_BYTES):
+                ids = [i + end for i in code.encode(batch.column(1))]
                 # Two bytes an id are enough for most vocabularies, and half to shuffle.
                 ids = ids if wide else [np.frombuffer(i, "<u4").astype(narrow).tobytes() for i in ids]
                 yield pa.RecordBatch.from_arrays(
