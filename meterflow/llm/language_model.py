@@ -255,12 +255,15 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
         .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("below").alias("below"))
         .toPandas()
     )
+    space.free_shuffles()
     seen = np.zeros(1 << 16, dtype=bool)
     seen[top["name"].to_numpy(dtype=np.int64)] = (top["zeros"] + top["ones"]).to_numpy() > 0
     weights, chances = shallow(top)
 
     def valued(keys: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
-        return pd.DataFrame({"key": keys, "value": sequence_scores(keys, counts, weights, chances, seen)})
+        scores = sequence_scores(keys, counts, weights, chances, seen)
+        # Seven digits are enough for one byte, and take half the room in the shuffle to the blocks.
+        return pd.DataFrame({"key": keys, "value": scores.astype(np.float32).astype(np.float64)})
 
     values = (
         ordered.mapInArrow(_by_prefix(valued), "key long, value double")

@@ -27,8 +27,14 @@ class Workspace:
         path = f"{self.folder}/{name}"
         df.write.option("compression", "zstd").parquet(path)
         self._made.add(path)
+        self.free_shuffles()
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def free_shuffles(self) -> None:
+        """Let Spark delete the shuffle files of finished steps, which it does once the driver has
+        collected its references to them. Left to itself that can take longer than the whole job."""
+        self.spark.sparkContext._jvm.System.gc()
+
     def drop(self, name: str) -> None:
         """Remove a table that this workspace wrote."""
         path = f"{self.folder}/{name}"
