@@ -25,15 +25,25 @@ from meterflow.sources import xml as XM
 
 
 def delivered_files(run: Run) -> DataFrame:
-    """Every delivery with raw_gzfile, raw_file, text, lineage and file_seqno."""
+    """Every delivery with raw_gzfile, raw_file, text and lineage."""
     if "files" not in run.__dict__:
         named = FL.read_gzip_deliveries(run.tables.deliveries)
-        run.__dict__["files"] = FL.assign_file_seqno(FL.file_lineage(named), run.tables.file_log).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        run.__dict__["files"] = FL.file_lineage(named).persist(StorageLevel.MEMORY_AND_DISK)
     return run.__dict__["files"]
 
 
+def file_numbers(run: Run) -> DataFrame:
+    """(delivery_id, raw_file, file_seqno) of every delivery.
+
+    Numbering shuffles by file name, so it works on names alone: a file's text stays where it was read."""
+    names = delivered_files(run).select("delivery_id", "raw_file", "rec_time")
+    return FL.assign_file_seqno(names, run.tables.file_log).select("delivery_id", "raw_file", "file_seqno")
+
+
+def _numbered(run: Run, files: DataFrame) -> DataFrame:
+    return files.join(file_numbers(run).select("delivery_id", "file_seqno"), "delivery_id").withColumnRenamed("delivery_id", "_d")
+
+
 def xml_messages(run: Run) -> DataFrame:
     """XML deliveries parsed once, with header attributes and file status."""
     if "xml_messages" not in run.__dict__:
@@ -71,13 +81,13 @@ def _ts_text(c) -> F.Column:
     return F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss")
 
 
-def _text_record(df: DataFrame, values: dict, keys: list[str]) -> DataFrame:
+def _text_record(df: DataFrame, values: dict, keys: list[str | F.Column]) -> DataFrame:
     cols = []
     for f in FD.TEXT_FIELDS:
         v = values.get(f, F.lit(None))
         cols.append(v.cast("string").alias(f))
     return df.select(
-        *[F.col(k) for k in keys],
+        *keys,
         F.lit(None).cast("bigint").alias("record_id"),
         F.lit(None).cast("string").alias("topic"),
         *cols,
@@ -88,11 +98,10 @@ def _text_record(df: DataFrame, values: dict, keys: list[str]) -> DataFrame:
 def ingest_xml(run: Run) -> DataFrame:
     """Typed readings of accepted XML files that the invalid-data flag does not reject."""
     rows = xml_rows(run).where(~F.col("rejected_e21001"))
-    files = xml_messages(run).select(
-        F.col("delivery_id").alias("_d"),
+    messages = xml_messages(run).select(
+        "delivery_id",
         "raw_file",
         "raw_gzfile",
-        "file_seqno",
         "file_path",
         "rec_time",
         "length",
@@ -105,6 +114,7 @@ def ingest_xml(run: Run) -> DataFrame:
         "file_batch_no",
         "batch_mk",
     )
+    files = _numbered(run, messages)
     joined = rows.join(files, rows["delivery_id"] == files["_d"], "left").drop("_d")
     values = {
         "source": F.col("source"),
@@ -130,7 +140,7 @@ def ingest_xml(run: Run) -> DataFrame:
         "rev": F.col("rev"),
         "rt_count": F.col("rt_count"),
     }
-    rec = _text_record(joined, values, ["delivery_id", "reading_pos", "time_text", "file_batch_no", "batch_mk"])
+    rec = _text_record(joined, values, ["delivery_id", "reading_pos", "time_text", "findings", "file_batch_no", "batch_mk"])
     return M.enrich_with_master(_typed(rec), run.master)
 
 
@@ -144,11 +154,10 @@ def csv_rows(run: Run) -> DataFrame:
 
 def ingest_csv(run: Run) -> DataFrame:
     rows = csv_rows(run).where(F.col("code").isNull())
-    files = csv_files(run).select(
-        F.col("delivery_id").alias("_d"),
+    delivered = csv_files(run).select(
+        "delivery_id",
         "raw_file",
         "raw_gzfile",
-        "file_seqno",
         "file_path",
         "rec_time",
         "length",
@@ -156,6 +165,7 @@ def ingest_csv(run: Run) -> DataFrame:
         "file_batch_no",
         "batch_mk",
     )
+    files = _numbered(run, delivered)
     joined = rows.join(files, rows["delivery_id"] == files["_d"], "left").drop("_d")
     values = {
         "source": F.col("source"),
@@ -178,15 +188,55 @@ def ingest_csv(run: Run) -> DataFrame:
         "read_group": F.split_part(F.regexp_replace(F.col("raw_file"), r"\.[^.]*$", ""), F.lit("_"), F.lit(2)),
         "rt_count": F.col("rt_count"),
     }
-    rec = _text_record(joined, values, ["delivery_id", "row_pos", "file_batch_no", "batch_mk"])
+    rec = _text_record(joined, values, ["delivery_id", "row_pos", F.col("read_time_text").alias("time_text"), "file_batch_no", "batch_mk"])
     return M.enrich_with_master(_typed(rec), run.master)
 
 
 def file_gates(run: Run) -> DataFrame:
     """(delivery_id, raw_file, file_seqno, proc_type) of every XML and CSV delivery."""
-    x = xml_messages(run).select("delivery_id", "raw_file", "file_seqno", "proc_type")
-    c = csv_files(run).select("delivery_id", "raw_file", "file_seqno", "proc_type")
-    return x.unionByName(c)
+    x = xml_messages(run).select("delivery_id", "proc_type")
+    c = csv_files(run).select("delivery_id", "proc_type")
+    return x.unionByName(c).join(file_numbers(run), "delivery_id").select("delivery_id", "raw_file", "file_seqno", "proc_type")
+
+
+#: A finding of a reading: its code, and the field that it is about, if it is about one.
+_FINDING = "array<struct<type_cd: string, col_nm: string>>"
+
+
+def _findings_of(readings: DataFrame, pos: str, type_findings: F.Column, run: Run) -> DataFrame:
+    """One row per finding of ingested readings, exploded from the lists that each row carries."""
+    late = F.struct(Q.read_time_code(run.settings).alias("type_cd"), F.lit("read_time").alias("col_nm"))
+    master = F.struct(F.col("master_finding").alias("type_cd"), F.lit(None).cast("string").alias("col_nm"))
+    single = F.filter(F.array(late, master).cast(_FINDING), lambda f: f["type_cd"].isNotNull())
+    found = F.concat(F.col("warn_codes").cast(_FINDING), F.col("overflow_codes").cast(_FINDING), single, type_findings)
+    return readings.select(
+        "delivery_id", F.col(pos).alias("row_pos"), "time_text", F.explode(found).alias("f"), "source", "meter_id"
+    ).select("delivery_id", "row_pos", "time_text", "f.type_cd", "f.col_nm", "source", "meter_id")
+
+
+def findings(run: Run) -> DataFrame:
+    """Every fault found while ingesting accepted files.
+
+    A refused CSV line or XML reading has its refusal alone. Others have the unusable type codes of
+    their values, the format warnings and repairs of their fields, the read-time check and ambiguous
+    master data. ``severity`` is error for codes that start with E, else warning."""
+    null = F.lit(None).cast("string")
+    bad_lines = csv_rows(run).where(F.col("code").isNotNull()).select(
+        "delivery_id", "row_pos", F.col("read_time_text").alias("time_text"), F.col("code").alias("type_cd"),
+        null.alias("col_nm"), "source", "meter_id",
+    )
+    bad_readings = xml_rows(run).where("rejected_e21001").select(
+        "delivery_id", F.col("reading_pos").alias("row_pos"), "time_text", F.lit("E21001").alias("type_cd"),
+        null.alias("col_nm"), "source", "meter_id",
+    )
+    types = F.transform("findings", lambda c: F.struct(c.alias("type_cd"), null.alias("col_nm"))).cast(_FINDING)
+    found = (
+        bad_lines.unionByName(bad_readings)
+        .unionByName(_findings_of(ingest_xml(run), "reading_pos", types, run))
+        .unionByName(_findings_of(ingest_csv(run), "row_pos", F.array().cast(_FINDING), run))
+    )
+    severity = F.when(F.col("type_cd").startswith("E"), F.lit("error")).otherwise(F.lit("warning"))
+    return found.select("delivery_id", "row_pos", "time_text", "type_cd", "col_nm", severity.alias("severity"), "source", "meter_id")
 
 
 # Queries over the tables under ``root``.
@@ -214,7 +264,11 @@ def file_lineage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_file_seqno(spark: SparkSession, root: str) -> DataFrame:
-    return delivered_files(Run(spark, root)).select("delivery_id", "raw_file", "file_seqno")
+    return file_numbers(Run(spark, root))
+
+
+def delivery_findings(spark: SparkSession, root: str) -> DataFrame:
+    return findings(Run(spark, root))
 
 
 def parse_xml_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -227,6 +227,7 @@ def reading_rows(decoded: DataFrame, headers: DataFrame) -> DataFrame:
         F.exists(codes, lambda c: c == C.INVALID_DATA_QUALITY).alias("rejected_e21001"),
         *[_last_value(good, m).alias(m) for m in C.MEASURES],
         F.size(F.array_distinct(F.transform(good, lambda i: i["measure"]))).cast("int").alias("rt_count"),
+        F.array_distinct(F.array_compact(F.transform(items, lambda i: i["finding"]))).alias("findings"),
     )
     hdr = headers.select("delivery_id", F.col("source").alias("_src"))
     joined = out.join(hdr, "delivery_id", "left")

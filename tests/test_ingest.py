@@ -13,6 +13,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from meterflow import config as C
 from meterflow.plans import ingest as I
 from meterflow.plans.context import Run
 from meterflow.sources import files as FL
@@ -162,3 +163,42 @@ def test_messages_without_header_with_comment_and_with_prefix(spark):
     df = spark.createDataFrame(list(enumerate(bodies)), "delivery_id int, body string")
     got = XM.message_header(XM.parse_messages(df)).select("delivery_id", XM.gate_code().alias("code"), "msg_time_text").orderBy("delivery_id")
     assert [(r.code, r.msg_time_text is not None) for r in got.collect()] == [(10, False), (11, True), (11, True), (9, False), (9, False)]
+
+
+def test_findings_of_delivered_files(spark, small):
+    """Refused lines and readings have their refusal alone, others one row per fault."""
+    base = "s3a://bucket/created/lp/2024/03/14/"
+    csv = "\r\n".join([
+        HEADER,
+        "F1,HES-CHT20180705,,KA99999902,2024-03-13T00:15:00,7,x,,0.1,,,,1,1",
+        "F1,HES-NOPE,,KA99999902,2024-03-13T00:30:00,8,x,,0.1,,,,1,1",
+        "F1,HES-CHT20180705,,KA99999902,2024-03-13T00:45:00,9,0.5,,0.1,,,1,1",
+        "F1,HES-CHT20180705,,KA99999902,2024-03-18T00:15:00,7,1,,0.1,,,,1,1",
+    ])
+    unknown = message().replace(REC_KWH, "9.9.9")
+    invalid = message().replace('ref="1.0.0"', f'ref="{C.INVALID_DATA_QUALITY}"', 1)
+    files = [
+        (base + "HES-CHT20180705_LP_1.csv", csv.encode(), "csv"),
+        (base + "LP_unknown.xml", unknown.encode(), "xml"),
+        (base + "LP_invalid.xml", invalid.encode(), "xml"),
+        (base + "LP_again.xml", unknown.encode(), "xml"),
+        (base + "LP_bad.xml", message(qos="LEVEL-9").encode(), "xml"),
+    ]
+    found = I.findings(Run(spark, small, overrides={"deliveries": _deliveries(spark, small, files)})).collect()
+    got = sorted((r["delivery_id"], r["row_pos"], r["time_text"][11:16], r["type_cd"], r["col_nm"] or "", r["severity"]) for r in found)
+    assert got == [
+        (1, 2, "00:15", "W20004", "del_kwh", "warning"),
+        (1, 3, "00:30", "E20014", "", "error"),
+        (1, 4, "00:45", "E20013", "", "error"),
+        (1, 5, "00:15", "W21001", "read_time", "warning"),
+        (2, 0, "04:15", "E23002", "", "error"),
+        (2, 0, "04:30", "E23002", "", "error"),
+        (3, 0, "04:15", "E21001", "", "error"),
+        (4, 0, "04:15", "E23002", "", "error"),
+        (4, 0, "04:30", "E23002", "", "error"),
+    ]
+
+
+def test_numbering_files_leaves_their_text_in_place(spark, small):
+    plan = I.delivered_files(Run(spark, small))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Window" not in plan
