@@ -209,7 +209,7 @@ def find_copies(
         F.col(f"row.`{text_column}`").alias("text"),
         F.col(f"row.`{id_column}`").alias("id"),
         "owned",
-        F.length(F.col(f"row.`{text_column}`")).alias("size"),
+        F.length(F.coalesce(F.col(f"row.`{text_column}`"), F.lit(""))).alias("size"),  # null and empty text meet in one task
     )
     settled = T.StructType(
         [

@@ -52,6 +52,22 @@ def test_exact_copies_match_grouping_by_text(spark):
     assert sorted((r.text or "").encode().lower() for r in kept.collect()) == sorted(groups)
 
 
+def test_null_and_empty_texts_of_different_tasks_are_one_group(spark):
+    wanted = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "61"}
+    before = {k: spark.conf.get(k) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
+    try:
+        texts = [(i, None if i < 4 else "", "r", "d") for i in range(8)]
+        parts = spark.sparkContext.parallelize(texts, len(texts))  # each row in a task of its own
+        found = find_copies(spark.createDataFrame(parts, SCHEMA)).collect()
+        assert [r["row"]["doc_id"] for r in found if r["kept"]] == [0]
+        assert {(r["keep_id"], r["group_size"]) for r in found} == {(0, 8)}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def shingle_set(text, width):
     words = (text or "").encode().lower().split()
     return frozenset(tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))) if words else frozenset()
