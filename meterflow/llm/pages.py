@@ -22,11 +22,13 @@ from meterflow.sources.tables import read_table
 # Comments and elements whose content is never text, then any other tag.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|head)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<[!?][^>]*+>"
     r"|<(?P<end>/?)(?P<tag>[a-z][\w:-]*)(?P<rest>[^>]*+)>",
     re.S | re.I,
 )
+#: Names that tell what an element has or lacks, such as "has-sidebar", not what it is.
+_ABOUT = re.compile(r"(?<!\S)(?:has|with|no|without)[-_]\S*")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 ARTICLE = {"article", "main"}
@@ -41,25 +43,81 @@ INLINE = {
     "a", "abbr", "b", "bdi", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s",
     "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
+#: Elements whose class names tell about the whole page.
+PAGE = {"html", "head", "body"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 
+#: A form, or an element named like furniture, that has this share of the text around it is a wrapper.
+WRAPPER_SHARE = 0.9
+PLAIN, WRAPPER, CLOSED = range(3)
+
+
+class Region:
+    """Text of the page, of an article or of a piece of furniture, without that of regions in it."""
+
+    def __init__(self, kind: int, parent: Region | None = None, article: bool = False):
+        self.kind, self.parent, self.article = kind, parent, article
+        self.within = article or bool(parent and parent.within)  # whether an article is around the text
+        self.size = self.total = 0
+        self.open = kind == PLAIN
+
+
+def _open_wrappers(regions: list[Region]) -> None:
+    """Show the wrappers: the page, or an article, would have next to no text without theirs."""
+    inner: dict[int, list[Region]] = {}
+    for region in reversed(regions):  # a region comes after the one around it
+        region.total += region.size
+        if region.parent and region.kind != CLOSED:
+            region.parent.total += region.total
+            inner.setdefault(id(region.parent), []).append(region)
+    for top in regions:
+        here = top if top.kind == PLAIN else None
+        while here:
+            here = next((r for r in inner.get(id(here), []) if r.kind == WRAPPER and r.total >= WRAPPER_SHARE * top.total > 0), None)
+            if here:
+                here.open = True
+
+
+def _depth(region: Region | None) -> tuple[int, int]:
+    """How many pieces of furniture are around a text, without the wrappers and with them."""
+    closed = around = 0
+    while region:
+        closed += not region.open
+        around += region.kind != PLAIN
+        region = region.parent
+    return closed, around
+
+
+def _top(region: Region) -> Region | None:
+    """The article, or else the page, that shows the region's text; None when furniture hides it."""
+    while region.open and region.kind != PLAIN:
+        region = region.parent
+    return region if region.open else None
+
+
 def blocks(page: str) -> tuple[list[str], list[str]]:
-    """The page's blocks of text in order: those in its article, and others that may be its text."""
-    article: list[str] = []
-    other: list[str] = []
-    stack: list[tuple[str, int]] = []  # open elements, and for each: 0 plain, 1 article, 2 furniture
-    held: list[str] = []
-    inside, hidden, at = 0, 0, 0
+    """The page's blocks of text in order: those in its article, and others that may be its text.
+
+    Furniture hides its text, but not an article in it, unless that is shorter than the text outside, as
+    a teaser is, or lies deeper in furniture than another article."""
+    here = root = Region(PLAIN)
+    regions = [root]
+    stack: list[tuple[str, Region]] = []  # open elements, each with the region around it
+    held: dict[Region, list[str]] = {}
+    found: list[tuple[Region, str]] = []
+    at = 0
 
     def close_block() -> None:
-        if text := " ".join(html.unescape("".join(held)).split()):
-            (article if inside else other).append(text)
+        for region, parts in held.items():
+            if text := " ".join(html.unescape("".join(parts)).split()):
+                found.append((region, text))
+                region.size += len(text)
         held.clear()
 
     for m in _MARKUP.finditer(page):
-        if not hidden and m.start() > at:
-            held.append(page[at : m.start()])
+        if m.start() > at:
+            held.setdefault(here, []).append(page[at : m.start()])
         at = m.end()
         if not m["tag"]:
             continue
@@ -69,21 +127,37 @@ def blocks(page: str) -> tuple[list[str], list[str]]:
         if m["end"]:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
             if depth is not None:
-                for _, kind in stack[depth:]:
-                    inside -= kind == 1
-                    hidden -= kind == 2
+                here = stack[depth][1]
                 del stack[depth:]
         elif tag not in VOID and not m["rest"].endswith("/"):
-            kind = 1 if tag in ARTICLE else 2 if tag in FURNITURE and not (tag == "header" and inside) else 0
-            if not kind and "=" in m["rest"]:
-                names = {w for n in _NAMES.findall(m["rest"]) for w in re.split(r"[\s_-]+", "".join(n).lower())}
-                kind = 2 if names & FURNITURE_NAMES and tag != "body" else 0
-            stack.append((tag, kind))
-            inside += kind == 1
-            hidden += kind == 2
-    if not hidden:
-        held.append(page[at:].partition("<")[0] if re.match(r"[^<]*<[a-z/!]", page[at:], re.I) else page[at:])
+            stack.append((tag, here))
+            kind = None
+            if tag in ARTICLE:
+                kind = None if here.within else PLAIN
+            elif tag in FURNITURE and not (tag == "header" and here.within):
+                kind = WRAPPER if tag == "form" else CLOSED
+            elif "=" in m["rest"] and tag not in PAGE:
+                names = {w for n in _NAMES.findall(m["rest"]) for w in re.split(r"[\s_-]+", _ABOUT.sub("", "".join(n).lower()))}
+                kind = WRAPPER if names & FURNITURE_NAMES else None
+            if kind is not None:
+                here = Region(kind, here, article=kind == PLAIN)
+                regions.append(here)
+    held.setdefault(here, []).append(page[at:].partition("<")[0] if re.match(r"[^<]*<[a-z/!]", page[at:], re.I) else page[at:])
     close_block()
+
+    _open_wrappers(regions)
+    shown = [(top, region, text) for region, text in found if (top := _top(region))]
+    other = [text for top, _, text in shown if top is root]
+    depths = {top: _depth(top) for top, _, _ in shown if top is not root}
+    least = min(depths.values(), default=(0, 0))
+    chosen = {top for top in depths if depths[top] == least}
+    article = [text for top, _, text in shown if top in chosen]
+    outside = sum(len(text) for top, region, text in shown if top is root and _depth(region)[1] < least[1])
+    if outside:
+        if max(top.total for top in chosen) < outside:
+            return [], other
+        if len(chosen) > 1:  # as comments can be, so the text beside them stays
+            return [], [text for top, _, text in shown if top is root or top in chosen]
     return article, other
 
 

@@ -128,6 +128,26 @@ def test_page_texts(spark):
     assert (found[4], found[5], found[6], found[7]) == ("", "Site name third All rights", "", "a < b")
 
 
+def test_wrappers_named_like_furniture_keep_the_text():
+    text = "The river rose over the old bridge and the town was cut off."
+    body = f"<nav>Menu</nav><p>{text}</p><div class=sidebar>Side</div>"
+    for page in (
+        f"<body><form id=f>{body}</form>",
+        f'<div>Site name</div><div class="layout has-sidebar">{body}</div>',
+        f'<html class="cookie-consent"><body>{body}',
+        f"<head><title>T</title><meta charset=utf-8><body>{body}",
+        f"<head><title>T</title>{body}",
+    ):
+        article, other = blocks(page)
+        assert not article and other[-1] == text and "Menu" not in other and "Side" not in other
+    teaser = "<aside><article>Read on</article></aside>"
+    for page in (f"<form><main>{text}</main>{teaser}</form>", f"<div>Skip</div><div class=banner-page><article>{text}</article>{teaser}</div>"):
+        assert blocks(page)[0] == [text]
+    assert blocks(f"<div>{text}</div>{teaser}") == ([], [text])
+    comments = "<article>I saw it too.</article>" * 50
+    assert blocks(f"<div>{text}</div><div id=comments>{comments}</div>") == ([], [text])
+
+
 def test_lines_of_the_nearest_page_go():
     def page(path, *lines, host="h"):
         return {"host": host, "path": path, "article": None, "lines": list(lines)}
