@@ -18,7 +18,7 @@ from meterflow.sources.tables import read_table
 
 
 def languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a letter and those mostly in no one of the labelled languages."""
+    """Drop documents without a letter and those mostly in none of the labelled languages, if there are any."""
     return known_language(docs, learn(docs))
 
 

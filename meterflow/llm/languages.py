@@ -26,6 +26,9 @@ SLOTS = 1 << 16
 LEARN_FROM = 3000
 #: What a change of language costs, in natural logarithms of probability.
 SWITCH = 12.0
+#: Words whose logarithm a byte is so far below what is usual in their language are in another one. Texts in
+#: the learned languages stay within 0.5 of it, most in others are 1.3 to 5 below.
+STRANGE = 1.0
 
 #: First code points of Unicode's ranges, with the script that begins there.
 SCRIPT_STARTS = (
@@ -106,6 +109,7 @@ class Languages:
     names: list[str]
     scores: np.ndarray  # slots x languages
     scripts: np.ndarray  # a bit for each script
+    usual: np.ndarray  # the mean score of a byte
 
     def word_scores(self, data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Log-probability of each word in each language."""
@@ -165,7 +169,7 @@ def learn(
     sizes = {r[0]: r[1] for r in known.groupBy(F.col(lang_column).alias("lang")).count().collect()}
     names = sorted(sizes)
     if not names:
-        return Languages([], np.zeros((SLOTS, 0)), np.zeros(0, dtype=np.int64))
+        return Languages([], np.zeros((SLOTS, 0)), np.zeros(0, dtype=np.int64), np.zeros(0))
     share = F.create_map(*[F.lit(x) for n in names for x in (n, min(1.0, per_language / sizes[n]))])
     draw = F.pmod(F.xxhash64(F.col(id_column), F.lit("learn")), F.lit(1 << 20)) / (1 << 20)
     chosen = known.where(draw < share[F.col(lang_column)]).select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text"))
@@ -203,24 +207,55 @@ def learn(
     scripts[-1 - slot[slot < 0], column[slot < 0]] = n[slot < 0]
     scores = np.log((grams + 0.5) / (grams.sum(axis=0) + 0.5 * SLOTS))
     scores[0] = 0
+    usual = (np.exp(scores) * scores).sum(axis=0)
     # A script counts as a language's own from one in a hundred of its words beyond ASCII.
     own = scripts >= 0.01 * np.maximum(scripts.sum(axis=0), 1)
-    return Languages(names, scores.astype(np.float32), (own * (1 << np.arange(len(SCRIPTS)))[:, None]).sum(axis=0))
-
-
-def predict(docs: DataFrame, languages: Languages, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    return Languages(names, scores.astype(np.float32), (own * (1 << np.arange(len(SCRIPTS)))[:, None]).sum(axis=0), usual)
+
+
+def familiar_words(scores: np.ndarray, usual: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Whether each word lies in a passage that is in its language, not in one that was never learned.
+
+    ``scores`` has each word's score in its language, ``usual`` what is usual there for its length, less
+    what it may fall short. A text, and each passage, counts as familiar until its words speak against it."""
+    # The best path of two states, by how far the one is ahead of the other after each word. A lead over
+    # the price of a change settles the words back to the lead before it; so does the end of a text.
+    leads: list[float] = []
+    gains, at = (scores - usual).tolist(), 0
+    for n in counts.tolist():
+        lead = SWITCH
+        for gain in gains[at : at + n]:
+            lead = (SWITCH if lead > SWITCH else -SWITCH if lead < -SWITCH else lead) + gain
+            leads.append(lead)
+        at += n
+    ahead = np.array(leads)
+    settled = np.abs(ahead) > SWITCH
+    settled[np.cumsum(counts)[counts > 0] - 1] = True
+    places = np.where(settled, np.arange(len(ahead)), len(ahead))
+    return ahead[np.minimum.accumulate(places[::-1])[::-1]] >= 0
+
+
+def predict(
+    docs: DataFrame, languages: Languages, id_column: str = "doc_id", text_column: str = "text", familiar: bool = False
+) -> DataFrame:
     """Every row of ``docs`` as the struct ``row``, with ``lang_pred``, ``score`` and ``spans``.
 
     ``spans`` lists the passages in order, each with its language and number of words. ``lang_pred``
     is the language with the most letters and ``score`` its share of them, from 0 to 1. Text that is
     null or has no letter, and any text when no language was learned, is ``und`` with score 0 and no
     spans. Columns of any name are carried in ``row``.
+
+    The language is the likeliest of those learned, also for text in none of them. With ``familiar``
+    there is a column of that name, the share of letters in passages that are in a learned language.
+    When none was learned, nothing tells passages apart, and it is 1 for any text with a letter.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(text_column).alias("text"))
     span = T.ArrayType(T.StructType([T.StructField("lang", T.StringType()), T.StructField("words", T.LongType())]))
     schema = T.StructType(
         [rows.schema["row"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("spans", span)]
     )
+    if familiar:
+        schema.add("familiar", T.DoubleType())
     names = np.array([*languages.names, UNKNOWN], dtype=object)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,17 +265,24 @@ def predict(docs: DataFrame, languages: Languages, id_column: str = "doc_id", te
                 best, score = np.full(n, len(languages.names)), np.zeros(n)
                 spans = pa.array([[]] * n, pa.list_(pa.struct([("lang", pa.string()), ("words", pa.int64())])))
                 letters = np.array([any(map(str.isalpha, t or "")) for t in texts.to_pylist()], dtype=bool)
+                share = letters.astype(float)
                 data, offsets = flat(texts)
                 starts, ends, owner = words(data, offsets)
                 wanted = letters[owner]
                 starts, ends, owner = starts[wanted], ends[wanted], owner[wanted]
                 if len(starts) and languages.names:
                     counts = np.bincount(owner, minlength=n)
-                    labels = label_words(languages.word_scores(data, offsets, starts, ends), counts)
+                    scores = languages.word_scores(data, offsets, starts, ends)
+                    labels = label_words(scores, counts)
                     alpha = np.concatenate([[0], np.cumsum((data >= 97) & (data <= 122) | (data >= 0xC0))])
                     weight = np.zeros((n, len(languages.names)))
-                    np.add.at(weight, (owner, labels), alpha[ends] - alpha[starts] + 1e-9)
+                    size = alpha[ends] - alpha[starts] + 1e-9
+                    np.add.at(weight, (owner, labels), size)
                     found = counts > 0
+                    if familiar:
+                        own = scores[np.arange(len(labels)), labels]
+                        known = familiar_words(own, (languages.usual[labels] - STRANGE) * (ends - starts), counts)
+                        share[found] = np.bincount(owner, size * known, n)[found] / np.bincount(owner, size, n)[found]
                     best[found] = weight[found].argmax(axis=1)
                     score[found] = weight[found].max(axis=1) / weight[found].sum(axis=1)
                     change = np.flatnonzero(np.diff(owner, prepend=-1).astype(bool) | np.diff(labels, prepend=-1).astype(bool))
@@ -248,9 +290,8 @@ def predict(docs: DataFrame, languages: Languages, id_column: str = "doc_id", te
                     sizes = pa.array(np.diff(np.append(change, len(owner))), pa.int64())
                     ends_at = np.searchsorted(owner[change], np.arange(n + 1))
                     spans = pa.ListArray.from_arrays(pa.array(ends_at, pa.int32()), pa.StructArray.from_arrays([kinds, sizes], ["lang", "words"]))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(names[best], pa.string()), pa.array(score), spans], schema.names
-                )
+                columns = [batch.column(0), pa.array(names[best], pa.string()), pa.array(score), spans]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(share)] if familiar else columns, schema.names)
 
     return rows.mapInArrow(label, schema)
 
@@ -261,8 +302,10 @@ def remainder(column: Column, n: int) -> Column:
 
 
 def known_language(docs: DataFrame, languages: Languages, least: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose text is mostly in one of the languages, columns as they were."""
-    return predict(docs, languages).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select("row.*")
+    """The rows of ``docs`` whose text is mostly in the languages, one or several, columns as they were.
+
+    When no language was learned, all rows with a letter stay."""
+    return predict(docs, languages, familiar=True).where((F.col("familiar") > 0) & (F.col("familiar") >= least)).select("row.*")
 
 
 def text_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from meterflow.llm.language_model import log_gamma, score_texts
-from meterflow.llm.languages import known_language, label_words, learn, predict
+from meterflow.llm.languages import SWITCH, familiar_words, known_language, label_words, learn, predict
 from meterflow.llm.neighbours import nearest
 from meterflow.llm.pages import blocks, extract, own_text, shared_lines
 
@@ -43,6 +43,21 @@ def test_languages_and_their_passages(spark):
     assert {r.lang_pred for r in predict(docs, nothing).collect()} == {"und"}
 
 
+def test_texts_in_other_languages_go(spark):
+    docs = labelled(spark).withColumn("text", F.repeat(F.concat("text", F.lit(" ")), 30))  # a few words don't tell what is usual
+    three = " ".join(sample(w, 5) for w in (ENGLISH, GERMAN, RUSSIAN))
+    polish = "wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw"
+    texts = [sample(ENGLISH, 99), sample(RUSSIAN, 98), polish, three, f"{sample(ENGLISH, 97)} {sample(RUSSIAN, 96, 90)}", "12 !", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def kept(languages):
+        return sorted(r.doc_id for r in known_language(rows, languages).collect())
+
+    assert kept(learn(docs)) == [0, 1, 3, 4]
+    assert kept(learn(docs.where("lang != 'ru'"))) == [0, 3]
+    assert kept(learn(docs.withColumn("lang", F.lit(None).cast("string")))) == [0, 1, 2, 3, 4]
+
+
 def test_path_is_the_best_of_all_paths():
     random_scores = np.random.default_rng(1).normal(size=(13, 3)) * 3
     counts = np.array([5, 0, 1, 7])
@@ -59,6 +74,14 @@ def test_path_is_the_best_of_all_paths():
         at += n
 
 
+def test_familiar_words_are_the_best_path_of_two_states():
+    gains = np.random.default_rng(2).normal(size=3000) * 9
+    counts = np.array([0, 1, 999, 0, 2000])
+    both = np.stack([gains, np.zeros(3000)], axis=1)
+    both[[0, 1, 1000], 1] -= SWITCH
+    assert (familiar_words(gains, np.zeros(3000), counts) == (label_words(both, counts) == 0)).all()
+
+
 def test_model_is_a_distribution_and_learns(spark):
     x = np.array([0.5, 1.0, 7.25, 1e6])
     assert np.allclose(log_gamma(x), [math.lgamma(v) for v in x])
