@@ -8,6 +8,7 @@ leaf is one matrix product, from which a few rows come back.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -50,27 +51,29 @@ def nearest(
     """The ``k`` nearest rows of every query row: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
     ``score`` is the cosine in double precision; equal ones rank by the smaller id. A query's own id is
-    no candidate. Rows whose vector isn't :func:`usable`, has another length than most or has a null
-    id take no part. Fewer candidates than ``k`` give fewer rows, none give none. Equal vectors are
+    no candidate. Rows whose vector isn't :func:`usable` or has a null id take no part, and vectors of
+    different lengths are searched apart, one length after the other. Fewer candidates than ``k`` give fewer rows, none give none. Equal vectors are
     indexed once with their ``k + 1`` smallest ids, so copies add no work. Other columns don't matter.
     """
     spark = vectors.sparkSession
-    space = Workspace(spark, "nearest")
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"), is_query.alias("asks"))
     rows = rows.where(F.col("id").isNotNull() & usable(F.col("vector")))
-    lengths = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    found = "query_id long, rank int, vec_id long, score double"
-    if lengths is None:
-        return spark.createDataFrame([], found)
-    rows = rows.where(F.size("vector") == lengths.n)
+    asked = rows.groupBy(F.size("vector").alias("n")).agg(F.max("asks").alias("asks")).where("asks").orderBy("n").collect()
+    if not asked:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.unionAll, [_nearest(rows.where(F.size("vector") == r.n), r.n, k, share) for r in asked])
 
+
+def _nearest(rows: DataFrame, length: int, k: int, share: float) -> DataFrame:
+    """The answers among ``rows``, whose vectors all have ``length`` components."""
+    space = Workspace(rows.sparkSession, "nearest")
     first = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     few = rows.select("vector", "id").withColumn("place", first).where(F.col("place") <= k + 1)
     places = space.save(
         few.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")).withColumn("place", F.monotonically_increasing_id()),
         "places",
     )
-    size = min(SAMPLE_ROWS, SAMPLE_BYTES // (8 * lengths.n))
+    size = min(SAMPLE_ROWS, SAMPLE_BYTES // (8 * length))
     sample = _matrix(places.select("vector", F.xxhash64("place").alias("draw")).orderBy("draw").limit(size).select("vector").toArrow()["vector"])
     forest = grow(_unit(sample), TREES, -(-len(sample) // LEAVES))
     n_visits = max(1, round(share * (len(forest.cuts) + len(forest.roots))))

@@ -123,6 +123,15 @@ def test_nearest_vectors_are_right(spark):
     assert nearest(table.where("vec_id >= 1000 and vec_id < 1003"), F.lit(True)).count() == 0
 
 
+def test_vectors_of_each_length_have_their_neighbours(spark):
+    chance = np.random.default_rng(4)
+    rows = [(i, chance.normal(size=8 if i < 30 else 5).tolist()) for i in range(40)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest(table, F.col("vec_id").isin(0, 35), k=3, share=1.0).collect()
+    assert sorted((r.query_id, r.rank) for r in found) == [(q, n) for q in (0, 35) for n in (1, 2, 3)]
+    assert all((r.query_id < 30) == (r.vec_id < 30) for r in found)
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     chance = random.Random(6)
     for _ in range(200):
