@@ -47,13 +47,14 @@ def test_packed_pieces_make_up_the_documents(spark):
 
 
 def test_packer_keeps_most_documents_whole():
-    random.seed(2)
-    packer, n = Packer(1024), 40000  # open sequences grow with the root of n
-    for i in range(n):
-        packer.add(i, bytes(4 * random.randrange(1, 1024)))
-    packer.close()
-    windows = packer.take()
-    assert sum(len(w) for w in windows) < 1.1 * n
+    for n in (10000, 40000):
+        random.seed(2)
+        packer = Packer(1024)
+        for i in range(n):
+            packer.add(i, bytes(4 * random.randrange(1, 1024)))
+        packer.close()
+        cuts = sum(len(w) for w in packer.take()) - n
+        assert cuts < 16 * math.sqrt(n)  # only sequences still open at the end need cuts; they grow with the root of n
 
 
 def test_token_files_round_trip(spark, tmp_path):
