@@ -121,3 +121,13 @@ def shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
         out.append(own)
         kept[i + 1] = kept[i] + len(own)
     return (np.concatenate(out) if out else np.zeros(0, np.uint64)), kept
+
+
+def spans(data: np.ndarray, offsets: np.ndarray, outside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each run of bytes that ``outside`` (true or false for each value) leaves, and its row."""
+    inside = np.zeros(len(data) + 2, dtype=bool)
+    inside[1:-1] = ~outside[data]
+    bounds = offsets[(offsets > 0) & (offsets < len(data))]
+    bounds = np.unique(bounds[inside[bounds] & inside[bounds + 1]])  # one text ends and the next begins inside a run
+    edges = np.sort(np.concatenate([np.flatnonzero(inside[1:] != inside[:-1]), bounds, bounds]))
+    return edges[::2], edges[1::2], np.searchsorted(offsets, edges[::2], side="right") - 1
