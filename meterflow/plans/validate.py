@@ -314,10 +314,12 @@ WITH typed AS (
          raw_file NULLS FIRST, file_seqno NULLS FIRST, record_id NULLS FIRST) AS arrival
   FROM (SELECT * FROM feed UNION ALL SELECT * FROM stored)
 )
-SELECT record_id,
-  coalesce(min(CASE WHEN valid THEN arrival END)
-           OVER (PARTITION BY meter_id, read_time, rec_key, "interval", note) < arrival, false) AS is_duplicate
-FROM pop WHERE is_feed = 1
+SELECT record_id, is_duplicate FROM (
+  SELECT record_id, is_feed,
+    coalesce(min(CASE WHEN valid THEN arrival END)
+             OVER (PARTITION BY meter_id, read_time, rec_key, "interval", note) < arrival, false) AS is_duplicate
+  FROM pop
+) WHERE is_feed = 1
 """
 
 

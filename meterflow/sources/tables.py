@@ -15,6 +15,12 @@ TABLE_NAMES = (
     "backfill_files",
     "file_log",
     "duplicate_counts",
+    "request_changes",
+    "archived_readings",
+    "service_point_changes",
+    "register_deliveries",
+    "archive_orders",
+    "archive_deliveries",
 )
 
 

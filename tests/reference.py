@@ -20,6 +20,9 @@ TABLES = (
     "backfill_files",
     "file_log",
     "duplicate_counts",
+    "request_changes",
+    "archived_readings",
+    "service_point_changes",
 )
 
 
