@@ -70,10 +70,10 @@ def record_key() -> Column:
     return F.when(F.col("family") == C.LPI, F.col("comment")).otherwise(F.col("rec_no"))
 
 
-def stored_population(stored: DataFrame) -> DataFrame:
-    """Stored rows in the common reading shape; always valid and never late."""
+def stored_population(stored: DataFrame, id_type: str = "bigint") -> DataFrame:
+    """Stored rows in the common reading shape; always valid and never late. Their record id is null."""
     cols = []
-    for name, typ in READING_COLUMNS:
+    for name, typ in (("record_id", id_type), *READING_COLUMNS[1:]):
         if name == "family":
             cols.append(F.upper(F.col("read_group")).alias("family"))
         elif name in stored.columns:
@@ -92,11 +92,13 @@ def stored_population(stored: DataFrame) -> DataFrame:
 
 
 def classify_feed(feed: DataFrame, settings: C.Settings = C.DEFAULT) -> DataFrame:
-    """Add reject code, lateness and population membership to typed feed rows."""
+    """Add reject code, lateness and population membership to typed feed rows.
+
+    Rows of delivered files know their backfill order (``batch_mk``), and those of a backfill are never late."""
     return feed.select(
         "*",
         Q.reject_code(settings).alias("reject_code"),
-        Q.is_late(settings).alias("is_late"),
+        Q.is_late(settings, backfill="batch_mk" in feed.columns).alias("is_late"),
     ).select(
         "*",
         (F.col("meter_id").isNotNull() & F.col("read_time").isNotNull() & ~F.col("is_late")).alias("in_population"),
@@ -275,7 +277,7 @@ def validate(feed: DataFrame, stored: DataFrame, settings: C.Settings = C.DEFAUL
       ``classified``, ``dup_flags``: the typed feed and the duplicate flags.
     """
     classified = classify_feed(feed, settings)
-    stored_pop = stored_population(stored)
+    stored_pop = stored_population(stored, feed.schema["record_id"].dataType.simpleString())
     pop = classified.where("in_population").select("*", F.lit(True).alias("is_feed"))
     both = pop.unionByName(stored_pop, allowMissingColumns=True).repartition("meter_id", "read_time")
 
