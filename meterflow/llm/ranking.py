@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -32,12 +33,13 @@ OUTSIDE[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80
 QUERY_BYTES = 8 << 20
 #: Documents in a grid; fewer if a query has very many terms, so that its paths stay below CELLS.
 GRID_DOCUMENTS, CELLS = 1 << 14, 1 << 25
-#: Ranges that are split at once.
+#: Ranges of documents that are split at once.
 TOGETHER = 256
 
-_SIZE = np.array([bin(m).count("1") for m in range(16)])
+_BIT = np.array([1, 2, 4, 8], dtype=np.uint8)
+_SIZE = np.array([bin(m).count("1") for m in range(16)], dtype=np.int32)
 #: How many quadrants of a square are there before each, by the square's mask.
-_BEFORE = np.array([[_SIZE[m & (1 << q) - 1] for q in range(4)] for m in range(16)])
+_BEFORE = np.array([[_SIZE[m & (1 << q) - 1] for q in range(4)] for m in range(16)], dtype=np.int32)
 
 
 def _spread(x: np.ndarray) -> np.ndarray:
@@ -59,59 +61,48 @@ class Grid:
         code = _spread(rows) << 1 | _spread(columns)
         order = np.argsort(code)
         code, most = code[order], impacts[order]
-        masks, mosts = [np.zeros(len(code), dtype=np.int64)], [most]
+        masks, mosts = [np.zeros(len(code), dtype=np.uint8)], [most]
         for _ in range(self.levels):
             up = code >> 2
             begin = np.flatnonzero(np.concatenate([[True], up[1:] != up[:-1]]))
             most = np.maximum.reduceat(most, begin)
-            masks.append(np.bitwise_or.reduceat(1 << (code & 3), begin))
+            masks.append(np.bitwise_or.reduceat(_BIT[code & 3], begin))
             mosts.append(most)
             code = up[begin]
-        self.mask = np.concatenate([[0], *masks[::-1]])
+        self.mask = np.concatenate([np.zeros(1, dtype=np.uint8), *masks[::-1]])
         self.most = np.concatenate([[0], *mosts[::-1]])
         sizes = _SIZE[self.mask]
-        self.first = 2 + np.cumsum(sizes) - sizes
+        self.first = 2 + np.cumsum(sizes, dtype=np.int32) - sizes
 
     def best(self, rows: np.ndarray, weights: np.ndarray, k: int, least: int) -> tuple[np.ndarray, np.ndarray]:
-        """Columns and scores: the ``k`` best and all that equal the last of them, none below ``least``."""
-        squares = np.ones((1, len(rows)), dtype=np.int64)
-        bound = np.array([self.most[1] * weights.sum()])
-        level, column = np.array([self.levels]), np.array([0])
+        """Columns and scores: the ``k`` best and all that equal the last of them, none below ``least``.
+
+        Ranges of one level wait in lots of bounded size; the lot that holds the largest bound is split next."""
         found = np.zeros((2, 0), dtype=np.int64)
-        while True:
-            alive = bound >= least
-            if not alive.all():
-                squares, bound, level, column = squares[alive], bound[alive], level[alive], column[alive]
-            if not len(bound):
-                return found[0], found[1]
-            if len(bound) > TOGETHER:
-                split = np.zeros(len(bound), dtype=bool)
-                split[np.argpartition(-bound, TOGETHER)[:TOGETHER]] = True
-            else:
-                split = np.ones(len(bound), dtype=bool)
-            down = level[split] - 1
-            quadrant = (rows >> down[:, None] & 1) << 1
-            parents = squares[split]
-            mask, first = self.mask[parents], self.first[parents]
-            new = []
-            for right in (0, 1):
-                q = quadrant | right
-                new.append(np.where(mask >> q & 1, first + _BEFORE[mask, q], 0))
-            own = np.concatenate(new)
-            own_bound = self.most[own] @ weights
-            own_level = np.concatenate([down, down])
-            own_column = np.concatenate([column[split] << 1, column[split] << 1 | 1])
-            cells = (own_level == 0) & (own_bound >= least)
-            if cells.any():
-                found = np.concatenate([found, np.stack([own_column[cells], own_bound[cells]])], axis=1)
+        waiting = [(-int(self.most[1] * weights.sum()), 0, self.levels, np.zeros(1, dtype=np.int64), np.ones((1, len(rows)), dtype=np.int32))]
+        lots = 1
+        while waiting and -waiting[0][0] >= least:
+            _, _, level, column, squares = heappop(waiting)
+            level -= 1
+            mask, first = self.mask[squares], self.first[squares]
+            left = (rows >> level & 1) << 1
+            inside = [np.where(mask & _BIT[left | q], first + _BEFORE[mask, left | q], 0) for q in (0, 1)]
+            squares = np.concatenate(inside)
+            column = np.concatenate([column << 1, column << 1 | 1])
+            bound = self.most[squares] @ weights
+            order = np.argsort(-bound, kind="stable")
+            order = order[: np.count_nonzero(bound >= least)]
+            if not level:
+                found = np.concatenate([found, np.stack([column[order], bound[order]])], axis=1)
                 if found.shape[1] >= k:
                     least = max(least, int(np.partition(found[1], -k)[-k]))
                     found = found[:, found[1] >= least]
-            stay, more = ~split, (own_level > 0) & (own_bound >= least)
-            squares = np.concatenate([squares[stay], own[more]])
-            bound = np.concatenate([bound[stay], own_bound[more]])
-            level = np.concatenate([level[stay], own_level[more]])
-            column = np.concatenate([column[stay], own_column[more]])
+                continue
+            for start in range(0, len(order), TOGETHER):
+                own = order[start : start + TOGETHER]
+                heappush(waiting, (-int(bound[own[0]]), lots, level, column[own], squares[own]))
+                lots += 1
+        return found[0], found[1]
 
 
 def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
