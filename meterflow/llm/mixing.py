@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from meterflow.llm.text import flat, runs, words
 from meterflow.llm.workspace import Workspace
 from meterflow.sources.tables import read_table
 
@@ -28,9 +29,13 @@ STEP_DOCUMENTS = 256
 TINY = 1e-9
 
 
-def word_count(text: Column) -> Column:
-    """Runs of characters other than the space and the control characters 9 to 13; null has none."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]++")), F.lit(0)).cast("long")
+def _sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of words in place of each text."""
+    for whole in batches:
+        for batch in runs(whole):
+            row = words(*flat(batch.column(2)))[2]
+            size = pa.array(np.bincount(row, minlength=len(batch)))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], size], ["id", "source", "size"])
 
 
 def source_targets(sources: DataFrame, weights: tuple[int, ...], share: float, most: float) -> DataFrame:
@@ -161,8 +166,9 @@ def mix_sources(
     their target by a few words, by more only where it has a few documents. Other columns don't matter; no rows give no rows.
     """
     space = Workspace(docs.sparkSession, "mix")
-    rows = docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size"))
-    sized = space.save(rows, "sizes")
+    texts = docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), F.col(text_column).alias("text"))
+    id_type, source_type = (texts.schema[c].dataType.simpleString() for c in ("id", "source"))
+    sized = space.save(texts.mapInArrow(_sized, f"id {id_type}, source {source_type}, size long"), "sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     groups = F.ceil(F.col("n") / GROUP_DOCUMENTS).cast("int").alias("groups")
     wanted = source_targets(sources, weights, share, most).join(
