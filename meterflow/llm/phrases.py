@@ -5,9 +5,9 @@ and equal elements are added up over all tasks. An element's key is the longer p
 same rows answer all questions: an element is an extension of its prefix, its count is the total of its own
 stripe, and the largest element before or after a phrase tells whether a longer one stands for it.
 
-Stripes are kept as one row for each element. The stripe of a very common word is thus spread over all
-tasks. A phrase can only be frequent if the phrases that it begins and ends with are, so each length counts
-only what the one before left over.
+Stripes travel in parts, so that of a very common word is spread over all tasks. A phrase can only be
+frequent if the phrases that it begins and ends with are, so each length counts only what the one before
+left over.
 """
 
 from __future__ import annotations
@@ -31,7 +31,9 @@ OUTSIDE = BREAK.copy()
 OUTSIDE[[9, 32]] = True
 
 #: Elements that a task adds up before it sends them on.
-BUFFER = 3_000_000
+BUFFER = 2_000_000
+#: Words of the corpus for each part of the stripes; a part has at most as many elements.
+PART_WORDS = 2_500_000
 #: The filter of frequent phrases has two to this power of bits, 16 MB, whatever the corpus holds. Phrases
 #: that it lets through by chance are counted in vain, and dropped for their count.
 FILTER_BITS = 27
@@ -68,43 +70,69 @@ def _passed(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
 
 
-def _count_phrases(length: int, frequent):
-    """Elements of stripes: phrases of so many words whose first and last words but one are both frequent phrases."""
+def _joined(prefix: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """The key of the phrase that begins with one phrase and ends with another, all words but one in common."""
+    return mix(prefix * np.uint64(3) + suffix)
+
+
+def _count_phrases(length: int, frequent, parts: int):
+    """Stripes of phrases of so many words, for those that begin and end with a frequent phrase.
+
+    A row holds one part of many stripes, as arrays in order of the prefix. The key of the whole phrase names
+    the part, so a long stripe is spread over all of them."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.frombuffer(frequent.value, np.uint8)
         held: list[np.ndarray] = []
 
-        def flush() -> Iterator[pa.RecordBatch]:
-            keys, prefix, suffix = np.concatenate(held, axis=1)
-            names, first, count = np.unique(keys, return_index=True, return_counts=True)
-            for at in range(0, len(names), 100_000):
-                some = slice(at, at + 100_000)
-                columns = names[some], prefix[first[some]], suffix[first[some]]
-                yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(c.view(np.int64)) for c in columns), pa.array(count[some])], ["key", "prefix", "suffix", "n"]
-                )
+        def flush() -> pa.RecordBatch:
+            prefix, suffix = np.concatenate(held, axis=1)
             held.clear()
+            names, first, count = np.unique(_joined(prefix, suffix), return_index=True, return_counts=True)
+            part = (names >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+            bounds = np.append(np.flatnonzero(np.append(True, part[1:] != part[:-1])), len(part))
+            rows = []
+            for start, stop in zip(bounds[:-1], bounds[1:], strict=True):
+                own = prefix[first[start:stop]]
+                order = np.argsort(own)
+                columns = own[order], suffix[first[start:stop][order]], count[start:stop][order].astype(np.uint32)
+                rows.append((int(part[start]), *(c.tobytes() for c in columns)))
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["part", "prefix", "suffix", "n"])
 
         waiting = 0
         for whole in batches:
             for batch in runs(whole):
-                *_, piece, words = _words(batch.column(1), batch.column(2).to_numpy().view(np.uint64))
-                shorter = words
-                for k in range(2, length):
-                    shorter = mix(shorter[:-1] * np.uint64(3) + words[k - 1 :])
-                if len(words) < length:
+                *_, piece, shorter = _words(batch.column(1), batch.column(2).to_numpy().view(np.uint64))
+                if len(shorter) < length:
                     continue
+                for _ in range(2, length):
+                    shorter = _joined(shorter[:-1], shorter[1:])
                 known = _passed(shorter, bits)
                 at = np.flatnonzero(known[:-1] & known[1:] & (piece[: len(piece) - length + 1] == piece[length - 1 :]))
-                prefix = shorter[at]
-                held.append(np.stack([mix(prefix * np.uint64(3) + words[at + length - 1]), prefix, shorter[at + 1]]))
+                held.append(np.stack([shorter[at], shorter[at + 1]]))
                 waiting += len(at)
                 if waiting > BUFFER:
-                    yield from flush()
+                    yield flush()
                     waiting = 0
         if waiting:
-            yield from flush()
+            yield flush()
+
+    return work
+
+
+def _merge(least: int):
+    """Add up equal elements of one part of all stripes, and keep the frequent ones."""
+
+    def work(rows: pa.Table) -> pa.Table:
+        prefix, suffix = (np.frombuffer(b"".join(rows[c].to_pylist()), np.uint64) for c in ("prefix", "suffix"))
+        count = np.frombuffer(b"".join(rows["n"].to_pylist()), np.uint32)
+        keys = _joined(prefix, suffix)
+        order = np.argsort(keys)
+        first = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))
+        total = np.add.reduceat(count[order].astype(np.int64), first)
+        kept = total >= least
+        own = order[first[kept]]
+        return pa.table({"key": keys[own].view(np.int64), "prefix": prefix[own].view(np.int64), "suffix": suffix[own].view(np.int64), "a": total[kept]})
 
     return work
 
@@ -146,18 +174,19 @@ def find_phrases(
     lang = F.coalesce(F.col(lang_column), F.lit("und"))
     texts = docs.select(lang.alias("lang"), F.col(text_column).alias("text"), F.xxhash64(lang).alias("code"))
     found = texts.mapInArrow(_count_words, "lang string, key long, word string, n long")
-    words = space.save(found.groupBy("key").agg(F.first("lang").alias("lang"), F.first("word").alias("word"), F.sum("n").alias("a")), "words")
+    words = space.save(found.groupBy("key", "lang", "word").agg(F.sum("n").alias("a")), "words")
     totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
+    parts = 1 + (words.agg(F.sum("a")).first()[0] or 0) // PART_WORDS
     none = F.array().cast("array<long>")
     level = words.where(F.col("a") >= least).select("key", "lang", F.array("word").alias("words"), "a", none.alias("heads"), none.alias("tails"))
     kept = []
     for length in range(2, longest + 1):
         frequent = spark.sparkContext.broadcast(_filter(level))
-        elements = texts.mapInArrow(_count_phrases(length, frequent), "key long, prefix long, suffix long, n long")
-        stripes = elements.groupBy("key").agg(F.first("prefix").alias("prefix"), F.first("suffix").alias("suffix"), F.sum("n").alias("a"))
+        counted = texts.mapInArrow(_count_phrases(length, frequent, parts), "part long, prefix binary, suffix binary, n binary")
+        stripes = counted.groupBy("part").applyInArrow(_merge(least), "key long, prefix long, suffix long, a long")
         before = level.select(F.col("key").alias("prefix"), "lang", "words", F.col("a").alias("l"), "heads")
         after = level.select(F.col("key").alias("suffix"), F.element_at("words", -1).alias("word"), F.col("a").alias("r"), "tails")
-        longer = stripes.where(F.col("a") >= least).join(before, "prefix").join(after, "suffix").select(
+        longer = stripes.join(before, "prefix").join(after, "suffix").select(
             "key", "prefix", "suffix", "lang", F.array_append("words", F.col("word")).alias("words"), "a",
             F.array_append("heads", F.col("l")).alias("heads"), F.array_append("tails", F.col("r")).alias("tails"),
         )
