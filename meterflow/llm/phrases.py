@@ -48,21 +48,32 @@ def _words(column: pa.Array, language: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word of each language occurs, added up over many texts at a time."""
+    held: list[pa.Table] = []
+
+    def flush() -> list[pa.RecordBatch]:
+        rows = pa.concat_tables(held)
+        held.clear()
+        names, first, place = np.unique(rows["key"].to_numpy(), return_index=True, return_inverse=True)
+        total = np.bincount(place, rows["n"].to_numpy(), len(names)).astype(np.int64)
+        rows = rows.combine_chunks().take(pa.array(first))
+        return rows.set_column(rows.schema.get_field_index("n"), "n", pa.array(total)).combine_chunks().to_batches(max_chunksize=100_000)
+
+    waiting = 0
     for whole in batches:
-        for batch in runs(whole, limit=2 * RUN_BYTES):
+        for batch in runs(whole):
             data, starts, ends, rows, _, keys = _words(batch.column(1), batch.column(2).to_numpy().view(np.uint64))
             names, first, count = np.unique(keys, return_index=True, return_counts=True)
-            held = data.tobytes()
-            words = [held[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0).take(pa.array(rows[first])),
-                    pa.array(names.view(np.int64)),
-                    pa.array(words, pa.binary()).cast(pa.string()),
-                    pa.array(count),
-                ],
-                ["lang", "key", "word", "n"],
-            )
+            text = data.tobytes()
+            words = [text[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
+            lang, word = batch.column(0).take(pa.array(rows[first])), pa.array(words, pa.binary()).cast(pa.string())
+            held.append(pa.table({"lang": lang, "key": names.view(np.int64), "word": word, "n": count}))
+            waiting += len(names)
+            if waiting > BUFFER // 2:
+                yield from flush()
+                waiting = 0
+    if waiting:
+        yield from flush()
 
 
 def _passed(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
