@@ -185,11 +185,18 @@ def find_phrases(
     lang = F.coalesce(F.col(lang_column), F.lit("und"))
     texts = docs.select(lang.alias("lang"), F.col(text_column).alias("text"), F.xxhash64(lang).alias("code"))
     found = texts.mapInArrow(_count_words, "lang string, key long, word string, n long")
-    words = space.save(found.groupBy("key", "lang", "word").agg(F.sum("n").alias("a")), "words")
+    common = F.col("a") >= least
+    words = (
+        found.groupBy("key", "lang", "word").agg(F.sum("n").alias("a"))
+        # Rare words matter for the total of their language alone, so they become one row there.
+        .groupBy(F.when(common, F.col("key")).alias("key"), "lang", F.when(common, F.col("word")).alias("word"))
+        .agg(F.sum("a").alias("a"))
+    )
+    words = space.save(words, "words")
     totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
     parts = 1 + (words.agg(F.sum("a")).first()[0] or 0) // PART_WORDS
     none = F.array().cast("array<long>")
-    level = words.where(F.col("a") >= least).select("key", "lang", F.array("word").alias("words"), "a", none.alias("heads"), none.alias("tails"))
+    level = words.where("key is not null").select("key", "lang", F.array("word").alias("words"), "a", none.alias("heads"), none.alias("tails"))
     kept = []
     for length in range(2, longest + 1):
         frequent = spark.sparkContext.broadcast(_filter(level))
