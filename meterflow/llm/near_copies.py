@@ -187,8 +187,12 @@ def find_near_copies(
     )
     bands = space.save(sets.select("node", "registers").mapInArrow(_bands, "node long, band long"), "bands")
     shared = bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    near = bands.join(shared.select("band", "low"), "band").where("node <> low").select("node", "low")
-    groups = components(near, space, "candidates")
+    near = bands.join(shared.select("band", "low"), "band").groupBy("node").agg(F.collect_set("low").alias("lows"))
+    # A node's bands name up to 40 first nodes. Linking each of them with the least one connects the same
+    # nodes as linking each with the node, and in a large group most of these links are equal.
+    least = F.array_min("lows")
+    ends = F.transform(F.array_union("lows", F.array("node")), lambda end: F.struct(end.alias("node"), least.alias("low")))
+    groups = components(near.select(F.inline(ends)).where("node <> low").distinct(), space, "candidates")
     space.drop("bands")
 
     size = groups.join(sets.select("node", "n"), "node").groupBy("root").agg(F.count("*").alias("docs"), F.sum("n").alias("all"))
