@@ -18,14 +18,13 @@ from meterflow.sources import files as FL
 FILE_NAME_PATTERN = r"(?i)\.(xml|csv|gz)$"
 
 
-def ready_orders(orders: DataFrame, read_group: str = "LP") -> DataFrame:
-    """Enabled (enable_mk 1), ready (proc_type 0) orders of one group, oldest first."""
-    return orders.where(
-        (F.col("enable_mk") == 1) & (F.col("proc_type") == 0) & (F.upper(F.col("read_group")) == read_group.upper())
-    )
+def ready_orders(orders: DataFrame, read_group: str | None = "LP") -> DataFrame:
+    """Enabled (enable_mk 1), ready (proc_type 0) orders of one group, or of all."""
+    ready = orders.where((F.col("enable_mk") == 1) & (F.col("proc_type") == 0))
+    return ready if read_group is None else ready.where(F.upper(F.col("read_group")) == read_group.upper())
 
 
-def expand_backfill_days(orders: DataFrame, read_group: str = "LP", limit: int | None = None) -> DataFrame:
+def expand_backfill_days(orders: DataFrame, read_group: str | None = "LP", limit: int | None = None) -> DataFrame:
     """One row per order and day from start_date to end_date, with the day's directory.
 
     ``limit`` keeps only the oldest orders (crtd_time, then file_batch_no)."""
@@ -76,7 +75,9 @@ def _after_bucket(path: F.Column) -> F.Column:
 def backfill_manifest(days: DataFrame, deliveries: DataFrame) -> DataFrame:
     """One row per (order day, delivery) whose path after scheme and bucket starts
     with the day's directory after its bucket; status 1."""
-    d = days.select("*", _after_bucket(F.col("dir_path")).alias("_dir"))
+    # A path without a bucket or scheme is a folder inside the bucket already.
+    in_bucket = F.col("bucket_nm").isNotNull() | F.col("dir_path").contains("://")
+    d = days.select("*", F.when(in_bucket, _after_bucket(F.col("dir_path"))).otherwise(F.col("dir_path")).alias("_dir"))
     files = deliveries.where(F.col("path").rlike(FILE_NAME_PATTERN)).select(
         "delivery_id",
         FL.file_name(F.col("path")).alias("raw_file"),

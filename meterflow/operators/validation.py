@@ -54,9 +54,10 @@ READING_COLUMNS = (
 DUP_KEY = ("meter_id", "read_time", "rec_key", "interval", "note")
 
 
-def arrival_pos(is_feed: Column) -> Column:
+def arrival_pos(turn: Column) -> Column:
+    """Where a reading stands: stored rows come first (turn 0), then the feed (1) or one backfill order after another."""
     return F.struct(
-        is_feed.cast("int").alias("is_feed"),
+        turn.cast("int").alias("turn"),
         F.col("rec_time"),
         F.col("msg_time"),
         F.col("raw_file"),
@@ -87,7 +88,7 @@ def stored_population(stored: DataFrame, id_type: str = "bigint") -> DataFrame:
         F.lit(True).alias("valid"),
         F.lit(None).cast("string").alias("reject_code"),
         record_key().alias("rec_key"),
-        arrival_pos(F.lit(False)).alias("pos"),
+        arrival_pos(F.lit(0)).alias("pos"),
     )
 
 
@@ -104,7 +105,7 @@ def classify_feed(feed: DataFrame, settings: C.Settings = C.DEFAULT) -> DataFram
         (F.col("meter_id").isNotNull() & F.col("read_time").isNotNull() & ~F.col("is_late")).alias("in_population"),
         F.col("reject_code").isNull().alias("valid"),
         record_key().alias("rec_key"),
-        arrival_pos(F.lit(True)).alias("pos"),
+        arrival_pos(F.col("order_no") if "order_no" in feed.columns else F.lit(1)).alias("pos"),
     )
 
 

@@ -29,7 +29,9 @@ def delivered_readings(run: Run) -> DataFrame:
         rows.withColumns({"kind": F.lit(kind), "row_pos": F.col(pos).cast("int")}).drop("reading_pos", "findings")
         for rows, kind, pos in ((I.ingest_xml(run), "xml", "reading_pos"), (I.ingest_csv(run), "csv", "row_pos"))
     ]
-    return shaped[0].unionByName(shaped[1]).withColumn("record_id", F.struct("delivery_id", "row_pos", "time_text"))
+    rows = shaped[0].unionByName(shaped[1]).withColumn("record_id", F.struct("delivery_id", "row_pos", "time_text"))
+    files = run.tables.deliveries
+    return rows.join(files.select("delivery_id", "order_no"), "delivery_id") if "order_no" in files.columns else rows
 
 
 def refused_readings(run: Run) -> DataFrame:
@@ -61,11 +63,11 @@ def count_outcomes(files: DataFrame, outcomes: DataFrame, settings: C.Settings =
 
 
 class CuratedDeliveries:
-    """The tables of this job under ``folder``."""
+    """The tables of this job under ``folder``. ``stored`` are the readings from before, by default the curated table."""
 
-    def __init__(self, spark: SparkSession, root: str, folder: str, settings: C.Settings = C.DEFAULT):
+    def __init__(self, spark: SparkSession, root: str, folder: str, settings: C.Settings = C.DEFAULT, stored: DataFrame | None = None):
         self.spark, self.root, self.folder, self.settings = spark, root, folder.rstrip("/"), settings
-        self.stored = Run(spark, root, settings).tables.curated_readings
+        self.stored = Run(spark, root, settings).tables.curated_readings if stored is None else stored
         self.cells = ValidatedCells(spark, self.folder, self.stored, settings)
         self.taken = self._table("taken", "run")
         self.ledger = self._table("ledger", "rec_date")

@@ -36,7 +36,8 @@ def file_numbers(run: Run) -> DataFrame:
     """(delivery_id, raw_file, file_seqno) of every delivery.
 
     Numbering shuffles by file name, so it works on names alone: a file's text stays where it was read."""
-    names = delivered_files(run).select("delivery_id", "raw_file", "rec_time")
+    files = delivered_files(run)
+    names = files.select(*[c for c in ("delivery_id", "raw_file", "rec_time", "order_no") if c in files.columns])
     return FL.assign_file_seqno(names, run.tables.file_log).select("delivery_id", "raw_file", "file_seqno")
 
 

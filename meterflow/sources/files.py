@@ -167,9 +167,11 @@ def assign_file_seqno(files: DataFrame, file_log: DataFrame) -> DataFrame:
     """A file name seen before gets the highest earlier number plus one.
 
     base = highest file_seqno in the ledger for the same raw_file (0 if none);
-    deliveries of one name are ranked by rec_time, then delivery_id."""
+    deliveries of one name are ranked by rec_time, then delivery_id, and those of
+    backfill orders by order_no before these."""
     base = file_log.groupBy(F.col("raw_file").alias("_rf")).agg(F.max("file_seqno").alias("_base"))
-    w = Window.partitionBy("raw_file").orderBy("rec_time", "delivery_id")
+    order = [c for c in ("order_no", "rec_time", "delivery_id") if c in files.columns]
+    w = Window.partitionBy("raw_file").orderBy(*order)
     joined = files.join(base, files["raw_file"] == base["_rf"], "left").drop("_rf")
     return joined.withColumn(
         "file_seqno", (F.coalesce(F.col("_base"), F.lit(0)) + F.row_number().over(w)).cast("int")
