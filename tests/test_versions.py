@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from meterflow.operators.validation import arrival_pos, version_candidates
+from meterflow.operators.validation import TASK_ROWS, arrival_pos, dealt, version_candidates
 
 T0 = dt.datetime(2024, 3, 13, 0, 15)
 SCHEMA = (
@@ -110,3 +110,10 @@ def test_versions_match_the_sequential_rule(spark, seed):
                 assert g[2] == (won and r["record_id"] == last)
             else:
                 assert g[2] == (not winners) and g[3] == bool(winners)
+
+
+def test_rows_of_a_validation_task_do_not_grow_with_the_input(spark):
+    rows = spark.range(1000).selectExpr("cast(id % 50 as string) meter_id", "timestamp_ntz'2024-03-14 00:15:00' read_time")
+    count = 40 * TASK_ROWS
+    assert dealt(rows, count).rdd.getNumPartitions() == 40
+    assert dealt(rows, None).count() == dealt(rows, count).count() == 1000
