@@ -27,6 +27,20 @@ def test_quoted_and_bare_numbers_give_the_same_values(spark):
     assert got[1] == got[2] == (12, Decimal("1.2500"), 6)
 
 
+def test_numbers_keep_their_text_however_they_are_written(spark):
+    # Made up for the test: plain and odd numbers, bare and quoted, and a nested value.
+    texts = ["7", "-7", "0", "-0", "1.10", "2e3", "12345678901234567890", "100000.00005", "2147483648"]
+    rows = [record(i, raw=f'{{"rec_no" : {t}, "del_kwh":{t}}}') for i, t in enumerate(texts)]
+    rows.append(record(99, raw='{"rec_no":{"a":1},"del_kwh":7}'))
+    got = _by_id(FD.decode_raw_records(feed(spark, rows)), "rec_no", "del_kwh")
+    assert got == {i: (t, t) for i, t in enumerate(texts)} | {99: ('{"a":"1"}', "7")}
+
+
+def test_typing_is_split_into_methods_that_the_jvm_compiles(spark):
+    plan = FD.check_formats(FD.decode_raw_records(feed(spark, [record(1)])))._jdf.queryExecution().executedPlan().toString()
+    assert plan.startswith("Project"), "whole-stage code generation would mark the typing projection with a star"
+
+
 def test_empty_and_missing_fields_are_null_without_warning_when_optional(spark):
     rows = [record(1, fan_id=""), record(2, fan_id=None), record(3, meter_id="")]
     got = _by_id(_typed(spark, rows), "fan_id", "meter_id", "warn_codes")

@@ -41,3 +41,9 @@ def test_plan_has_no_cartesian_product_or_row_udf(spark, small, name):
         assert op not in plan, f"{name}: {op}"
     if "ArrowEvalPython" in plan:
         assert "gunzip" in plan, f"{name}: unexpected Python in the plan"
+
+
+def test_quality_report_decodes_the_feed_once(spark, small):
+    leaves = validate.file_quality_report(spark, small)._jdf.queryExecution().withCachedData().collectLeaves()
+    kinds = {leaves.apply(i).getClass().getSimpleName() for i in range(leaves.size())}
+    assert kinds == {"InMemoryRelation"}
