@@ -11,6 +11,7 @@ import io
 import os
 from decimal import Decimal
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from meterflow import config as C
@@ -202,3 +203,10 @@ def test_findings_of_delivered_files(spark, small):
 def test_numbering_files_leaves_their_text_in_place(spark, small):
     plan = I.delivered_files(Run(spark, small))._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan and "Window" not in plan
+
+
+def test_inflated_files_are_handed_back_a_few_at_a_time():
+    packed = pd.Series([gzip.compress(b"made up %d" % i) for i in range(120)])
+    parts = list(FL.gunzip.func(iter([packed])))
+    assert max(len(p) for p in parts) <= 50
+    assert [b for p in parts for b in p["body"]] == [b"made up %d" % i for i in range(120)]
