@@ -47,3 +47,10 @@ def test_quality_report_decodes_the_feed_once(spark, small):
     leaves = validate.file_quality_report(spark, small)._jdf.queryExecution().withCachedData().collectLeaves()
     kinds = {leaves.apply(i).getClass().getSimpleName() for i in range(leaves.size())}
     assert kinds == {"InMemoryRelation"}
+
+
+def test_jobs_that_read_current_readings_several_times_keep_them(spark, small):
+    for job in (gaps.meter_day_completeness,):
+        found = job(spark, small)._jdf.queryExecution().withCachedData().collectLeaves()
+        kinds = {found.apply(i).getClass().getSimpleName() for i in range(found.size())}
+        assert kinds == {"InMemoryRelation"}, job.__name__
