@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +22,15 @@ BILLING_GROUPS = ("MN", "DR")
 WATCHED = (dt.date(2024, 3, 11), dt.date(2024, 3, 15))
 
 
+def slot_energy(run: Run) -> DataFrame:
+    """Energy per meter and slot. Its registers and amounts are read apart, so the readings' few columns are kept."""
+    current = run.current.select("family", "meter_id", "read_time", "del_kwh").persist(StorageLevel.MEMORY_AND_DISK)
+    return E.interval_energy(current, run.settings.gap_hours)
+
+
 def interval_energy(spark: SparkSession, root: str) -> DataFrame:
     """Energy per meter and 15-minute slot."""
-    run = Run(spark, root)
-    return E.interval_energy(run.current, run.settings.gap_hours)
+    return slot_energy(Run(spark, root))
 
 
 def customer_daily_energy(spark: SparkSession, root: str) -> DataFrame:
@@ -36,7 +42,7 @@ def customer_daily_energy(spark: SparkSession, root: str) -> DataFrame:
 def district_load_curve(spark: SparkSession, root: str) -> DataFrame:
     """Load of each supply district per slot, with the peaks of each day."""
     run = Run(spark, root)
-    return E.district_load_curve(E.interval_energy(run.current, run.settings.gap_hours), run.master).select(
+    return E.district_load_curve(slot_energy(run), run.master).select(
         "pwr_co_id", "slot_end", "business_day", "energy_kwh", "load_kw", "estimated_kwh", "meter_cnt", "unknown_cnt", "is_peak"
     )
 

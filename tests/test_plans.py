@@ -10,7 +10,7 @@ import inspect
 
 import pytest
 
-from meterflow.plans import backfill, gaps, history, ingest, ledger, master, sinks, validate
+from meterflow.plans import backfill, energy, gaps, history, ingest, ledger, master, sinks, validate
 
 MODULES = (backfill, gaps, history, ingest, ledger, master, sinks, validate)
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -50,7 +50,7 @@ def test_quality_report_decodes_the_feed_once(spark, small):
 
 
 def test_jobs_that_read_current_readings_several_times_keep_them(spark, small):
-    for job in (gaps.meter_day_completeness,):
+    for job in (gaps.meter_day_completeness, energy.interval_energy):
         found = job(spark, small)._jdf.queryExecution().withCachedData().collectLeaves()
         kinds = {found.apply(i).getClass().getSimpleName() for i in range(found.size())}
         assert kinds == {"InMemoryRelation"}, job.__name__
