@@ -54,3 +54,13 @@ def test_jobs_that_read_current_readings_several_times_keep_them(spark, small):
         found = job(spark, small)._jdf.queryExecution().withCachedData().collectLeaves()
         kinds = {found.apply(i).getClass().getSimpleName() for i in range(found.size())}
         assert kinds == {"InMemoryRelation"}, job.__name__
+
+
+def _leaves(rows):
+    found = rows._jdf.queryExecution().withCachedData().collectLeaves()
+    return sorted(found.apply(i).getClass().getSimpleName() for i in range(found.size()))
+
+
+@pytest.mark.parametrize("job", [validate.version_lpi, validate.find_meter_collisions])
+def test_jobs_that_read_the_feed_once_keep_nothing(spark, small, job):
+    assert "InMemoryRelation" not in _leaves(job(spark, small))
