@@ -11,6 +11,7 @@ import inspect
 import pytest
 
 from meterflow.plans import backfill, energy, gaps, history, ingest, ledger, master, sinks, validate
+from meterflow.sources import tables
 
 MODULES = (backfill, gaps, history, ingest, ledger, master, sinks, validate)
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -61,6 +62,14 @@ def _leaves(rows):
     return sorted(found.apply(i).getClass().getSimpleName() for i in range(found.size()))
 
 
-@pytest.mark.parametrize("job", [validate.version_lpi, validate.find_meter_collisions])
+@pytest.mark.parametrize("job", [validate.version_lpi, validate.find_meter_collisions, validate.duplicate_stats])
 def test_jobs_that_read_the_feed_once_keep_nothing(spark, small, job):
     assert "InMemoryRelation" not in _leaves(job(spark, small))
+
+
+def test_large_tables_are_dealt_by_their_rows(spark, scratch, monkeypatch):
+    spark.range(900).coalesce(1).write.parquet(f"{scratch}/reading_feed.parquet")
+    monkeypatch.setitem(tables.SPREAD_TABLES, "reading_feed", 100)
+    feed = tables.Tables(spark, scratch).reading_feed
+    assert feed.rdd.getNumPartitions() == 9
+    assert feed.distinct().count() == 900
