@@ -67,6 +67,10 @@ def test_jobs_that_read_the_feed_once_keep_nothing(spark, small, job):
     assert "InMemoryRelation" not in _leaves(job(spark, small))
 
 
+def test_missing_days_validate_once(spark, small):
+    assert _leaves(validate.find_missing_days(spark, small)) == ["InMemoryRelation", "InMemoryRelation", "LogicalRelation"]
+
+
 def test_large_tables_are_dealt_by_their_rows(spark, scratch, monkeypatch):
     spark.range(900).coalesce(1).write.parquet(f"{scratch}/reading_feed.parquet")
     monkeypatch.setitem(tables.SPREAD_TABLES, "reading_feed", 100)
