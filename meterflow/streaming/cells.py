@@ -40,7 +40,8 @@ class ValidatedCells:
         if not self.outcomes.done(writer, number):
             known = in_cells(self.readings.read(self.readings.names(cells)), cells)
             stored = in_cells(self.stored, cells).drop("read_date")
-            self.outcomes.replace(V.validate(known, stored, self.settings)["outcomes"], cells, writer, number)
+            decided = V.validate(known, stored, self.settings, known.count() + stored.count())["outcomes"]
+            self.outcomes.replace(decided, cells, writer, number)
         return cells
 
     def of(self, cells: DataFrame) -> DataFrame:
