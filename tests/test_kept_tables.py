@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from meterflow.plans import master_changes as MC
@@ -47,3 +49,15 @@ def test_master_changes_in_any_order(spark, data_dir, scratch):
         results.append(rows_of_spark(job.parked.read().select("record_id", "match_cnt", "state", "sdp_id")))
     run.release()
     assert results[0] == results[1]
+
+
+def test_validation_is_stored_in_one_pass(spark, small, scratch):
+    run = Run(spark, small)
+    want = {name: getattr(run, name) for name in ("outcomes", "versions")}
+    run.materialize(scratch)
+    assert [name for name in os.listdir(scratch) if not name.startswith(".")] == ["validated"]
+    for name, rows in want.items():
+        kept = getattr(run, name)
+        assert kept.columns == rows.columns
+        assert kept.exceptAll(rows).isEmpty() and rows.exceptAll(kept).isEmpty(), name
+    run.release()
